@@ -327,7 +327,7 @@ def contract_report(spark: SparkSession, fact: DataFrame, orders: DataFrame) ->
             "item_revenue_non_negative"
         ),
     )
-    data_part = orphans.crossJoin(counts).selectExpr(
+    data_part = counts.withColumn("order_id_relationship", orphans.scalar()).selectExpr(
         "stack(4, 'order_id_relationship', order_id_relationship, "
         "'order_item_id_not_null', order_item_id_not_null, "
         "'item_revenue_not_null', item_revenue_not_null, "
