@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
@@ -67,27 +68,38 @@ def indicator_prompts(spark: SparkSession, root: str) -> DataFrame:
     return bars.indicator_prompts(ticker_indicators_on_date(spark, root), 50)
 
 
+def ensure_bars_table(spark: SparkSession, table: str, schema=bars.BARS_SCHEMA) -> bool:
+    """The bars table, partitioned by the month of its date (follows from the key)."""
+    return tables.ensure_table(
+        spark,
+        table,
+        StructType([*schema.fields, StructField(bars.BAR_PARTITION, StringType())]),
+        partition_by=[bars.BAR_PARTITION],
+    )
+
+
 def load_bars(spark: SparkSession, table: str, fetched: DataFrame) -> tables.LoadStats:
     """Create the bars table if absent and upsert fetched bars on (ticker, date).
 
     Many fetch batches applied in fetch order leave, per key, the row of the
     latest fetch; so the batches are first reduced to that row per key and then
-    written in one upsert instead of one write per batch.
+    written in one upsert instead of one write per batch. Only the months the
+    batch touches are rewritten.
     """
-    tables.ensure_table(spark, table, bars.BARS_SCHEMA)
+    ensure_bars_table(spark, table)
     cleaned = bars.clean_bars(fetched)
     latest = latest_per_key(
         cleaned.select(*bars.BAR_KEY, "open", "close", "volume", "fetched_at"),
         bars.BAR_KEY,
         ["fetched_at"],
     ).drop("fetched_at")
-    return tables.upsert(spark, table, latest, bars.BAR_KEY)
+    return tables.upsert(spark, table, bars.with_month(latest), bars.BAR_KEY)
 
 
 def daily_bars_load(spark: SparkSession, root: str) -> DataFrame:
     table = f"{fresh_namespace(spark, 'market')}.bars"
     load_bars(spark, table, _bars(spark, root))
-    return spark.table(table)
+    return spark.table(table).select(*bars.BARS_SCHEMA.fieldNames())
 
 
 def trim_retention(spark: SparkSession, table: str, days: int = RETENTION_DAYS) -> dict:
@@ -108,10 +120,11 @@ def bars_retention_trim(spark: SparkSession, root: str) -> DataFrame:
     ns = fresh_namespace(spark, "market")
     table = f"{ns}.price_bars"
     source = _bars(spark, root)
-    tables.ensure_table(spark, table, source.schema)
-    tables.append(spark, table, source)
+    ensure_bars_table(spark, table, source.schema)
+    tables.append(spark, table, bars.with_month(source))
+    trim_retention(spark, table, RETENTION_DAYS)
     trim_retention(spark, table, RETENTION_DAYS)
-    return spark.table(table)
+    return spark.table(table).select(*source.columns)
 
 
 def table_create_if_absent(spark: SparkSession, root: str) -> DataFrame:

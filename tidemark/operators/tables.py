@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,9 +108,11 @@ def _swap_in(
     if not parts:
         staged.write.insertInto(name, overwrite=True)
     else:
-        staged.write.option("partitionOverwriteMode", "dynamic").insertInto(
-            name, overwrite=True
-        )
+        # Rebalance on the partition columns: few files per partition, while
+        # adaptive execution still splits a partition that holds most rows.
+        balanced = staged.hint("rebalance", *parts)
+        with _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            balanced.write.insertInto(name, overwrite=True)
         if touched_partitions is not None:
             emptied = touched_partitions.select(*parts).distinct().join(
                 staged.select(*parts).distinct(), parts, "left_anti"
@@ -123,6 +126,20 @@ def _swap_in(
     spark.catalog.refreshTable(name)
 
 
+@contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str):
+    """Sets a SQL setting for the duration of one write and restores it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _sql_literal(value: object) -> str:
     if value is None:
         return "NULL"

@@ -39,6 +39,7 @@ BARS_SCHEMA = StructType(
     ]
 )
 BAR_KEY = ["ticker", "date"]
+BAR_PARTITION = "month"
 SERIES = ["ticker"]
 ORDER = ["day"]
 
@@ -51,6 +52,11 @@ def _as_date(value: str | dt.date | dt.datetime) -> dt.date:
     return dt.date.fromisoformat(str(value)[:10])
 
 
+def with_month(df: DataFrame) -> DataFrame:
+    """Adds the storage partition: 'YYYY-MM' of the date text, a function of the key."""
+    return df.withColumn(BAR_PARTITION, F.substring("date", 1, 7))
+
+
 def clean_bars(fetched: DataFrame) -> DataFrame:
     """NaN opens and closes become null; everything else as fetched."""
     return fetched.withColumn("open", nan_to_null("open")).withColumn(
