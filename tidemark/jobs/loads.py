@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
 from tidemark.operators.dedup import latest_per_key
+from tidemark.sources import files
 from tidemark.sources.tables import read_table
 
 REPLACE_FROM = dt.datetime(2017, 7, 1)
@@ -133,3 +134,45 @@ PREDICATE_DELETE_SQL = """
 SELECT * FROM order_reviews
 WHERE NOT coalesce(review_answer_timestamp < TIMESTAMP '2017-06-01', FALSE)
 """
+
+
+def load_csv_folder(
+    spark: SparkSession,
+    path_glob: str,
+    table: str,
+    disposition: str = "replace",
+    merge_key: tuple[str, ...] = (),
+) -> int:
+    """Reads every CSV the glob matches and loads it into ``table``.
+
+    Column names become snake_case and types are inferred. The table is created
+    if absent; ``replace`` (default) swaps all rows, ``append`` adds them and
+    ``merge`` replaces rows whose ``merge_key`` occurs in the files. Returns the
+    rows loaded.
+    """
+    batch = tables.stage(files.read_csv_glob(spark, path_glob), "csv-load")
+    tables.ensure_table(spark, table, batch.schema)
+    if disposition == "replace":
+        tables.replace(spark, table, batch, "insert-from-staging")
+    elif disposition == "append":
+        tables.append(spark, table, batch)
+    elif disposition == "merge":
+        tables.merge(spark, table, batch, merge_key)
+    else:
+        raise ValueError(f"unknown disposition {disposition!r}")
+    return batch.count()
+
+
+def load_seed_tables(
+    spark: SparkSession,
+    seeds_dir: str,
+    namespace: str,
+    column_types: dict | None = None,
+) -> list[str]:
+    """One table per seed CSV, named after the file, replacing earlier loads."""
+    loaded = []
+    for name, df in files.load_seeds(spark, seeds_dir, column_types).items():
+        target = f"{namespace}.{name}"
+        df.write.mode("overwrite").format("parquet").saveAsTable(target)
+        loaded.append(target)
+    return loaded
