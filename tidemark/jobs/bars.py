@@ -12,6 +12,7 @@ from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
 from tidemark.operators.dedup import latest_per_key
 from tidemark.plans import bars
+from tidemark.sources import market
 from tidemark.sources.tables import read_table
 
 ANALYSIS_DAY = dt.date(2024, 6, 14)
@@ -102,6 +103,53 @@ def daily_bars_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table).select(*bars.BARS_SCHEMA.fieldNames())
 
 
+def fan_out_load(
+    spark: SparkSession,
+    table: str,
+    tickers: str,
+    start: dt.date,
+    end: dt.date,
+    provider,
+) -> tuple[DataFrame, tables.LoadStats]:
+    """One fetch per requested ticker, all in one job; successful bars upserted.
+
+    Returns the per-ticker statuses and the upsert's counts. A failing ticker
+    only fails its own status.
+    """
+    requests = market.ticker_requests(spark, market.parse_tickers(tickers), start, end)
+    fetched, statuses = market.fetch_bars(requests, provider)
+    stats = load_bars(spark, table, fetched)
+    return statuses, stats
+
+
+def lookup_or_fetch(spark: SparkSession, table: str, requests: DataFrame, provider) -> DataFrame:
+    """Answers each requested (ticker, day) close from the table, fetching only misses.
+
+    A stored row with a close answers 'available'. The misses are fetched in
+    one job and upserted; a fetched close answers 'fetched', and no row or a
+    null close 'not_fetched'. The table keeps ``fetched_at``, and the latest
+    fetch of a day wins.
+    """
+    req = requests.select("ticker", "day").distinct()
+    stored = bars.current_bars(spark.table(table)).select("ticker", "day", "close")
+    # Staged: the answers must reflect the table before the misses are written.
+    first = tables.stage(req.join(stored, ["ticker", "day"], "left"), "lookup")
+    hits = first.filter(F.col("close").isNotNull()).withColumn("outcome", F.lit("available"))
+    misses = first.filter(F.col("close").isNull()).select("ticker", "day")
+    fetch_req = misses.select(
+        "ticker", F.col("day").alias("start"), F.date_add("day", 1).alias("end")
+    )
+    fetched, _ = market.fetch_bars(fetch_req, provider)
+    if fetched.limit(1).count():
+        batch = latest_per_key(fetched, bars.BAR_KEY, ["fetched_at"])
+        tables.upsert(spark, table, bars.with_month(batch), bars.BAR_KEY)
+    after = bars.current_bars(spark.table(table)).select("ticker", "day", "close")
+    answered = misses.join(after, ["ticker", "day"], "left").withColumn(
+        "outcome", F.when(F.col("close").isNotNull(), "fetched").otherwise("not_fetched")
+    )
+    return hits.unionByName(answered)
+
+
 def trim_retention(spark: SparkSession, table: str, days: int = RETENTION_DAYS) -> dict:
     """Per-ticker statistics, delete bars before the cutoff, statistics again.
 

@@ -23,7 +23,8 @@ from tidemark.functions import day_of, nan_to_null
 from tidemark.operators.tables import stage
 
 FETCH_SCHEMA = (
-    "ticker string, date string, open double, close double, volume bigint, error string"
+    "ticker string, date string, open double, close double, volume bigint, "
+    "fetched_at timestamp_ntz, error string"
 )
 
 
@@ -66,6 +67,7 @@ class PandasBarProvider:
             for batch in batches:
                 for ticker, start, end in zip(batch["ticker"], batch["start"], batch["end"]):
                     try:
+                        now = pd.Timestamp.now(tz="UTC").tz_localize(None)
                         bars = fetch_one(ticker, start, end)
                         out = pd.DataFrame(
                             {
@@ -74,13 +76,15 @@ class PandasBarProvider:
                                 "open": bars["open"].astype("float64"),
                                 "close": bars["close"].astype("float64"),
                                 "volume": pd.array(bars["volume"], dtype="Int64"),
+                                "fetched_at": now,
                                 "error": None,
                             }
                         )
                     except Exception as e:  # one request's failure is its status
                         out = pd.DataFrame(
                             {"ticker": [ticker], "date": [None], "open": [None], "close": [None],
-                             "volume": pd.array([None], dtype="Int64"), "error": [repr(e)]}
+                             "volume": pd.array([None], dtype="Int64"), "fetched_at": [None],
+                             "error": [repr(e)]}
                         )
                     yield out
 
@@ -89,7 +93,7 @@ class PandasBarProvider:
 
 
 class TableBarProvider:
-    """A provider answering from a table of bars (ticker, date, open, close, volume).
+    """A provider answering from a table of bars (ticker, date, open, close, volume, fetched_at).
 
     Used where bars already sit in storage, and as a deterministic provider in
     tests. The request range is an equi-join on the ticker plus a range filter
@@ -105,7 +109,8 @@ class TableBarProvider:
             (F.col("_day") >= F.col("start")) & (F.col("_day") < F.col("end"))
         )
         return joined.select(
-            "ticker", "date", "open", "close", "volume", F.lit(None).cast("string").alias("error")
+            "ticker", "date", "open", "close", "volume", "fetched_at",
+            F.lit(None).cast("string").alias("error"),
         )
 
 
