@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators.dedup import latest_per_key
 from tidemark.session import shared_dir
 
 
@@ -288,3 +289,24 @@ def append_new_columns(spark: SparkSession, name: str, batch: DataFrame) -> list
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
         spark.catalog.refreshTable(name)
     return [f.name for f in new]
+
+
+def merge_latest(
+    spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str], order_by: str
+) -> None:
+    """Upsert in which the newest version of a key wins, wherever it comes from.
+
+    A batch row replaces the stored row of its key only if its ``order_by``
+    value is not older, so batches can arrive in any order and a batch applied
+    twice changes nothing. Rows tied on ``order_by`` must be equal.
+    """
+    keys = _check_keys(keys)
+    cols = spark.table(name).columns
+    batch = stage(latest_per_key(batch.select(*cols), keys, [order_by]), "latest-batch")
+    _reject_null_keys(batch, keys)
+    target, touched = _touched(spark, name, batch)
+    key_rows = batch.select(*keys)
+    rivals = target.join(key_rows, keys, "left_semi")
+    winners = latest_per_key(rivals.unionByName(batch), keys, [order_by])
+    kept = target.join(key_rows, keys, "left_anti")
+    _swap_in(spark, name, kept.unionByName(winners), touched)
