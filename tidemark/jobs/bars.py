@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
 from tidemark.operators.dedup import latest_per_key
-from tidemark.plans import bars
+from tidemark.plans import bars, inference
 from tidemark.sources import market
 from tidemark.sources.tables import read_table
 
@@ -262,3 +262,37 @@ SELECT * FROM price_bars
 WHERE CAST(substr(date, 1, 10) AS DATE) >=
       (SELECT max(CAST(substr(date, 1, 10) AS DATE)) - INTERVAL {RETENTION_DAYS} DAY FROM price_bars)
 """
+
+
+def recommend_tickers(bars_df: DataFrame, on_date, factory, tickers_per_prompt: int = 50) -> DataFrame:
+    """Asks a model for buy, hold or sell advice on one day's indicators.
+
+    Indicators over the full history, prompts of at most ``tickers_per_prompt``
+    tickers, one model answer per prompt.
+    """
+    indicators = bars.indicators_on_date(bars.current_bars(bars_df), on_date)
+    prompts = bars.indicator_prompts(indicators, tickers_per_prompt)
+    return inference.complete_prompts(prompts, "prompt", factory)
+
+
+def _fmt4(col: str) -> str:
+    return f"coalesce(printf('%.4f', round({col}, 4)), 'None')"
+
+
+INDICATOR_PROMPTS_SQL = f"""
+WITH lines AS (
+  SELECT ticker, 'Ticker: ' || ticker || ', 7-day avg: ' || {_fmt4('ma_7')}
+         || ', 30-day avg: ' || {_fmt4('ma_30')} || ', 30-day volatility: ' || {_fmt4('volatility_30')}
+         || ', 30-day trend: ' || {_fmt4('trend_30')} AS line,
+         row_number() OVER (ORDER BY ticker) - 1 AS seq
+  FROM ({TICKER_INDICATORS_ON_DATE_SQL}))
+SELECT CAST(seq // 50 + 1 AS INTEGER) AS prompt_no, CAST(count(*) AS INTEGER) AS tickers,
+       '{bars.PROMPT_HEADER}' || chr(10) || string_agg(line, chr(10) ORDER BY seq) AS prompt
+FROM lines GROUP BY seq // 50
+"""
+
+TABLE_CREATE_IF_ABSENT_SQL = """
+SELECT * FROM (VALUES (1, 'ticker', 'string'), (2, 'date', 'string'), (3, 'open', 'double'),
+                      (4, 'close', 'double'), (5, 'volume', 'bigint'))
+  AS t(position, column_name, data_type)
+"""

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
+from tidemark.plans import inference
 from tidemark.plans import threads as th
 from tidemark.sources.tables import read_table
 
@@ -146,3 +147,27 @@ SELECT * FROM after
 UNION ALL
 SELECT b.* FROM before b ANTI JOIN after a USING (repo_owner, repo, issue_number, thread_seq)
 """
+
+
+def summarize_threads(
+    spark: SparkSession,
+    issues: DataFrame,
+    comments: DataFrame,
+    factory,
+    table: str,
+    max_tokens: int = 256,
+) -> tables.LoadStats:
+    """Summarises every thread and upserts its messages plus the reply.
+
+    With n comments: 0 is the system prompt, 1 the issue, 2..n+1 the comments
+    and n+2 the model's reply. The replies are staged once, so each thread is
+    sent to the model once per run.
+    """
+    framed = th.frame_chat(_messages(issues, comments))
+    chats = th.collect_chat(framed)
+    replies = tables.stage(
+        inference.complete_chats(chats, "messages", factory, max_tokens)
+        .select(*th.THREAD_KEY, F.col("reply").alias("content")),
+        "replies",
+    )
+    return store_threads(spark, table, th.frame_chat(_messages(issues, comments), replies=replies))

@@ -687,3 +687,26 @@ JOIN (SELECT DISTINCT order_id, order_item_id, shipping_limit_date >= TIMESTAMP
       FROM order_items) i USING (order_id, order_item_id)
 LEFT JOIN p USING (order_id)
 """
+
+WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT 'unique' AS test, '{m}' AS model, '{c}' AS column_name, "
+        f"(SELECT count(*) FROM ({UNIQUE_VIOLATIONS_SQL}) v WHERE v.model = '{m}' AND v.column_name = '{c}') AS failures"
+        for m, c in UNIQUE_TESTS
+    ]
+    + [
+        f"SELECT 'not_null', '{m}', '{c}', (SELECT null_rows FROM ({NOT_NULL_VIOLATIONS_SQL}) v "
+        f"WHERE v.model = '{m}' AND v.column_name = '{c}')"
+        for m, c in NOT_NULL_TESTS
+    ]
+    + [
+        f"SELECT 'relationships', '{m}', '{c}', (SELECT count(*) FROM ({ORPHAN_KEY_VIOLATIONS_SQL}) v "
+        f"WHERE v.model = '{m}' AND v.column_name = '{c}')"
+        for m, c, _, _ in RELATIONSHIP_TESTS
+    ]
+    + [
+        f"SELECT 'accepted_values', 'stg_orders', 'order_status', (SELECT count(*) FROM ({ORDER_STATUS_VIOLATIONS_SQL}))",
+        f"SELECT 'expression', 'fact_order_items', 'item_revenue', (SELECT count(*) FROM ({NEGATIVE_REVENUE_VIOLATIONS_SQL}))",
+    ]
+)
+WAREHOUSE_BUILD_SQL = f"SELECT test, model, column_name, failures, failures = 0 AS passed FROM ({WAREHOUSE_BUILD_SQL})"
