@@ -254,7 +254,7 @@ def score_images(
     fields = [StructField("probs", ArrayType(FloatType()))]
 
     def to_input(b: pd.DataFrame) -> list:
-        return [bytes(c) for c in b[content_col]]
+        return [b"" if c is None else bytes(c) for c in b[content_col]]
 
     def from_output(outs: list) -> dict:
         return {"probs": [None if o is None else np.asarray(o, dtype="float32").tolist() for o in outs]}
