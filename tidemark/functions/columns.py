@@ -55,7 +55,12 @@ def week_of_year_monday(col: str | Column) -> Column:
 
 
 def fixed_decimals(col: str | Column, places: int = 4, null_text: str = "None") -> Column:
-    """A number written with exactly ``places`` decimals, halves away from zero."""
-    c = _c(col)
-    rounded = F.round(c.cast("double"), places)
-    return F.coalesce(F.format_string(f"%.{places}f", rounded), F.lit(null_text))
+    """A number written with exactly ``places`` decimals, halves away from zero.
+
+    The sign is written separately from the rounded magnitude, so a negative
+    number that rounds to zero keeps its '-'.
+    """
+    c = _c(col).cast("double")
+    magnitude = F.format_string(f"%.{places}f", F.round(F.abs(c), places))
+    signed = F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), magnitude)
+    return F.when(c.isNull(), F.lit(null_text)).otherwise(signed)

@@ -120,8 +120,8 @@ def _batched(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame
         count += len(f)
         while count >= size:
             joined = pd.concat(pending, ignore_index=True)
-            yield joined.iloc[:size]
-            rest = joined.iloc[size:]
+            yield joined.iloc[:size].copy()
+            rest = joined.iloc[size:].copy()
             pending, count = ([rest] if len(rest) else []), len(rest)
     if count:
         yield pd.concat(pending, ignore_index=True)

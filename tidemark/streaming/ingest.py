@@ -72,7 +72,10 @@ def ingest_latest(
 
     stream = file_stream(spark, source, schema, fmt, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return run_available(writer)
+    query = run_available(writer)
+    # Batches run in the stream's own session; the caller's may hold an older listing.
+    spark.catalog.refreshTable(table)
+    return query
 
 
 BARS_STORE_SCHEMA = StructType(
@@ -156,4 +159,6 @@ def running_review_nps(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return run_available(writer)
+    query = run_available(writer)
+    spark.catalog.refreshTable(table)
+    return query
