@@ -710,3 +710,10 @@ WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
     ]
 )
 WAREHOUSE_BUILD_SQL = f"SELECT test, model, column_name, failures, failures = 0 AS passed FROM ({WAREHOUSE_BUILD_SQL})"
+
+DIM_DATE_SQL = f"""
+SELECT CAST(d AS DATE) AS date_day, year(d) AS year, quarter(d) AS quarter, month(d) AS month,
+       day(d) AS day, strftime(d, '%Y-%m') AS year_month, strftime(d, '%W') AS week_of_year,
+       dayofweek(d) IN (0, 6) AS is_weekend
+FROM range(DATE '{DATE_SPINE_START}', DATE '{DATE_SPINE_END}', INTERVAL 1 DAY) t(d)
+"""
