@@ -247,6 +247,22 @@ def check_unique_batch(batch: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"batch holds different rows for one key of {list(keys)}")
 
 
+def check_batch_keys(batch: DataFrame, keys: Sequence[str]) -> None:
+    """One aggregate job: fail on a null key or on two different rows for one key."""
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    per_key = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    found = per_key.agg(
+        F.coalesce(F.max("_n"), F.lit(0)).alias("most"),
+        F.count_if(any_null).alias("null_keys"),
+    ).first()
+    if found["null_keys"]:
+        raise ValueError(f"batch has null values in key columns {list(keys)}")
+    if found["most"] > 1:
+        raise ValueError(f"batch holds different rows for one key of {list(keys)}")
+
+
 def upsert(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str]) -> LoadStats:
     """Replace target rows that match the batch on ``keys``; insert the rest.
 
@@ -257,8 +273,7 @@ def upsert(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str]
     keys = _check_keys(keys)
     cols = spark.table(name).columns
     batch = stage(batch.select(*cols).dropDuplicates(), "upsert-batch")
-    _reject_null_keys(batch, keys)
-    check_unique_batch(batch, keys)
+    check_batch_keys(batch, keys)
     target, touched = _touched(spark, name, batch)
     stats = load_stats(target, batch, keys)
     kept = target.join(batch.select(*keys), keys, "left_anti")

@@ -68,14 +68,26 @@ def current_bars(fetched: DataFrame) -> DataFrame:
     """One row per (ticker, day): the latest fetch, NaN prices as null.
 
     Ties on ``fetched_at`` go to the greatest date text (such rows are equal).
+
+    Exact repeats are collapsed first by a hash aggregate, which combines them
+    map-side, so a row fetched many times costs one row per map task. The
+    remaining versions are ordered per ticker by (day, newest fetch first) and
+    the first of each day is kept; the indicator windows reuse that
+    partitioning and ordering, so the whole analysis has one sort.
     """
-    with_day = clean_bars(fetched).withColumn("day", day_of("date"))
-    latest = latest_per_key(
-        with_day.select("ticker", "day", "date", "open", "close", "volume", "fetched_at"),
-        ["ticker", "day"],
-        ["fetched_at", "date"],
+    versions = (
+        clean_bars(fetched)
+        .select("ticker", day_of("date").alias("day"), "date", "open", "close", "volume", "fetched_at")
+        .dropDuplicates()
+    )
+    order = Window.partitionBy(*SERIES).orderBy(
+        F.col("day"), F.col("fetched_at").desc(), F.col("date").desc()
+    )
+    previous_day = F.lag("day").over(order)
+    newest = versions.withColumn(
+        "_newest", previous_day.isNull() | (previous_day != F.col("day"))
     )
-    return latest.select("ticker", "day", "open", "close", "volume")
+    return newest.filter("_newest").select("ticker", "day", "open", "close", "volume")
 
 
 def analyze_bars(current: DataFrame) -> DataFrame:

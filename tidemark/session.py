@@ -50,3 +50,22 @@ def run_dir(spark: SparkSession, label: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A catalog-safe identifier that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Settings for large inputs on a cluster with ``total_cores`` executor cores.
+
+    Many shuffle partitions that adaptive execution coalesces towards 256 MB,
+    skewed join partitions split, scans cut at 256 MB, and a broadcast only for
+    a side measured at runtime below 64 MB.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.shuffle.partitions": str(max(200, total_cores * 4)),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+    }
