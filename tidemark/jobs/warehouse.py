@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -368,7 +369,9 @@ def fact_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table)
 
 
-def build_warehouse(spark: SparkSession, root: str, namespace: str | None = None) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, root: str, namespace: str | None = None, threads: int = 4
+) -> DataFrame:
     """Builds every model and runs the 26 declared tests; returns the report.
 
     Staging models are temporary views (Catalyst inlines them); intermediate
@@ -384,14 +387,23 @@ def build_warehouse(spark: SparkSession, root: str, namespace: str | None = None
     for name in staging:
         getattr(m, name).createOrReplaceTempView(name)
         m._cache[name] = spark.table(name)
-    built = [
+    # Models that depend only on staging are written concurrently (independent
+    # Spark jobs share the executors); the fact table then reads the written
+    # payment aggregate.
+    independent = [
         "orders_delivery_enriched", "order_payments_agg", "dim_customers", "dim_sellers",
-        "dim_products", "dim_geography", "dim_date", "fact_order_items",
-        "customer_snapshot", "seller_snapshot",
+        "dim_products", "dim_geography", "dim_date", "customer_snapshot", "seller_snapshot",
     ]
-    for name in built:
+
+    def write(name: str) -> None:
         getattr(m, name).write.format("parquet").saveAsTable(f"{ns}.{name}")
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(write, independent))
+    for name in independent:
         m._cache[name] = spark.table(f"{ns}.{name}")
+    write("fact_order_items")
+    m._cache["fact_order_items"] = spark.table(f"{ns}.fact_order_items")
 
     def one(test, frame, count_col=None):
         if count_col is None:

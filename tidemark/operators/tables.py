@@ -276,6 +276,14 @@ def upsert(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str]
     check_batch_keys(batch, keys)
     target, touched = _touched(spark, name, batch)
     stats = load_stats(target, batch, keys)
+    if stats.updated == 0:
+        # Nothing to replace: append the new keys only (the unchanged rows are
+        # already there), which needs no rewrite of existing files.
+        if stats.inserted:
+            fresh = batch.join(target.select(*keys), keys, "left_anti")
+            append(spark, name, fresh)
+            spark.catalog.refreshTable(name)
+        return stats
     kept = target.join(batch.select(*keys), keys, "left_anti")
     _swap_in(spark, name, kept.unionByName(batch), touched)
     return stats
