@@ -110,3 +110,17 @@ def test_write_files_round_trip(spark):
     for line in lines:
         con.execute(line)
     assert sorted(con.execute('SELECT id, body FROM issues').fetchall(), key=lambda r: r[0]) == [(1, "it's\nmultiline"), (2, None)]
+
+
+def test_replace_seeds_points_tables_at_the_new_set(spark):
+    from tidemark.jobs.common import fresh_namespace
+
+    d = local(spark, "seedsets")
+    first, second = os.path.join(d, "1.zip"), os.path.join(d, "2.zip")
+    _zip(first, {"x.csv": "a,b\n1,2\n"})
+    _zip(second, {"deep/x.csv": "a,b\n3,4\n5,6\n"})
+    ns = fresh_namespace(spark, "seeds")
+    old = archives.replace_seeds(archives.read_zipped_csv(spark, [first]), d, ns)["x"]
+    archives.replace_seeds(archives.read_zipped_csv(spark, [second]), d, ns)
+    assert sorted(tuple(r) for r in spark.table(f"{ns}.x").collect()) == [("3", "4"), ("5", "6")]
+    assert sorted(tuple(r) for r in spark.read.option("header", True).csv(old).collect()) == [("1", "2")]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import io
 import posixpath
+import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
 
@@ -114,16 +115,30 @@ def seed_tables(rows: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def replace_seeds(rows: DataFrame, seeds_dir: str) -> dict[str, str]:
-    """Writes each seed as ``<seeds_dir>/<seed>`` (CSV folder), replacing the set.
+def replace_seeds(rows: DataFrame, seeds_root: str, namespace: str) -> dict[str, str]:
+    """Makes the archives' CSVs the current seed set of ``namespace``.
 
-    Returns seed name to folder. A run writes every seed of the new set with
-    overwrite, so an older seed of the same name is replaced.
+    Each seed is written as CSV to a new folder ``<seeds_root>/<run>/<seed>``
+    and the table ``<namespace>.<seed>`` is pointed at it, so the new set
+    replaces the old one without deleting any file; earlier sets stay readable
+    in their own folders. Returns seed name to folder.
     """
     check_unique_seeds(rows)
+    spark = rows.sparkSession
+    run = f"{seeds_root.rstrip('/')}/set-{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     written = {}
     for seed, table in seed_tables(rows).items():
-        path = f"{seeds_dir.rstrip('/')}/{seed}"
-        table.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+        path = f"{run}/{seed}"
+        table.write.option("header", True).option("escape", '"').csv(path)
+        name = f"{namespace}.{seed}"
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and is not an external seed table")
+            spark.sql(f"DROP TABLE {name}")  # metadata only: the files stay
+        spark.sql(
+            f"CREATE TABLE {name} USING csv OPTIONS (header 'true', escape '\"', multiLine 'true') "
+            f"LOCATION '{path}'"
+        )
         written[seed] = path
     return written
