@@ -171,3 +171,26 @@ def summarize_threads(
         "replies",
     )
     return store_threads(spark, table, th.frame_chat(_messages(issues, comments), replies=replies))
+
+
+def thread_activity(spark: SparkSession, root: str) -> DataFrame:
+    issues, comments = _records(spark, root)
+    return th.thread_activity(th.latest_records(issues), th.latest_records(comments))
+
+
+THREAD_ACTIVITY_SQL = f"""
+WITH i AS {_ISSUES_LATEST}, c AS {_COMMENTS_LATEST},
+o AS (SELECT regexp_extract(url, '/repos/([^/]+/[^/]+)/', 1) AS repository,
+             strftime(created_at, '%Y-%m') AS year_month, count(*) AS issues_opened
+      FROM i GROUP BY 1, 2),
+s AS (SELECT regexp_extract(c.issue_url, '/repos/([^/]+/[^/]+)/', 1) AS repository,
+             strftime(c.created_at, '%Y-%m') AS year_month, count(*) AS comments,
+             count(DISTINCT c."user".login) AS commenters,
+             count(*) FILTER (WHERE c.author_association = 'COLLABORATOR'
+                              AND c."user".login IS DISTINCT FROM i."user".login) AS helper
+      FROM c LEFT JOIN i ON c.issue_url = i.url GROUP BY 1, 2)
+SELECT coalesce(o.repository, s.repository) AS repository, coalesce(o.year_month, s.year_month) AS year_month,
+       coalesce(o.issues_opened, 0) AS issues_opened, coalesce(s.comments, 0) AS comments,
+       coalesce(s.commenters, 0) AS commenters, s.helper / s.comments AS collaborator_share
+FROM o FULL OUTER JOIN s ON o.repository = s.repository AND o.year_month = s.year_month
+"""

@@ -729,3 +729,34 @@ SELECT CAST(d AS DATE) AS date_day, year(d) AS year, quarter(d) AS quarter, mont
        dayofweek(d) IN (0, 6) AS is_weekend
 FROM range(DATE '{DATE_SPINE_START}', DATE '{DATE_SPINE_END}', INTERVAL 1 DAY) t(d)
 """
+
+
+def customer_geography_coverage(spark: SparkSession, root: str) -> DataFrame:
+    m = Models(spark, root)
+    return wh.geography_coverage(m.stg_customers, m.stg_sellers, m.stg_geolocation)
+
+
+def order_fulfilment_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return wh.fulfilment_funnel(Models(spark, root).stg_orders)
+
+
+CUSTOMER_GEOGRAPHY_COVERAGE_SQL = f"""
+WITH z AS (SELECT DISTINCT zip_prefix FROM ({STG_GEOLOCATION_SQL}) WHERE zip_prefix IS NOT NULL),
+s AS (SELECT 'customer' AS entity, customer_state AS state, customer_zip_prefix AS zip FROM ({STG_CUSTOMERS_SQL})
+      UNION ALL SELECT 'seller', seller_state, seller_zip_prefix FROM ({STG_SELLERS_SQL}))
+SELECT entity, state, count(*) AS entities,
+       count(*) FILTER (WHERE zip IS NULL OR zip NOT IN (SELECT zip_prefix FROM z)) AS without_geo,
+       1.0 - (count(*) FILTER (WHERE zip IS NULL OR zip NOT IN (SELECT zip_prefix FROM z))) / count(*) AS coverage_share
+FROM s GROUP BY entity, state
+"""
+
+ORDER_FULFILMENT_FUNNEL_SQL = f"""
+SELECT strftime(order_purchase_ts, '%Y-%m') AS year_month, count(*) AS orders,
+       count(order_approved_ts) AS approved, count(order_delivered_carrier_ts) AS shipped,
+       count(order_delivered_customer_ts) AS delivered,
+       count(*) FILTER (WHERE order_status = 'canceled') AS canceled,
+       avg(epoch(order_approved_ts) - epoch(order_purchase_ts)) / 3600.0 AS mean_approval_hours,
+       avg(CAST(order_delivered_carrier_ts AS DATE) - CAST(order_purchase_ts AS DATE)) AS mean_days_to_carrier,
+       avg(CAST(order_delivered_customer_ts AS DATE) - CAST(order_purchase_ts AS DATE)) AS mean_days_to_delivery
+FROM ({STG_ORDERS_SQL}) GROUP BY 1
+"""

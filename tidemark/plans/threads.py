@@ -121,3 +121,37 @@ def collect_chat(messages: DataFrame) -> DataFrame:
     return gathered.select(
         *THREAD_KEY, msgs.alias("messages"), F.size("_m").cast("int").alias("message_count")
     )
+
+
+def thread_activity(issues: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per repository and month: issues opened, comments, distinct commenters and
+    the share of comments written by collaborators other than the issue author.
+
+    ``issues`` and ``comments`` hold one row per id. Both sides are aggregated
+    per (repository, month) before they meet, so the join is one row to one.
+    """
+    repo = F.regexp_extract("url", r"/repos/([^/]+/[^/]+)/", 1)
+    month = F.date_format("created_at", "yyyy-MM")
+    opened = issues.groupBy(repo.alias("repository"), month.alias("year_month")).agg(
+        F.count(F.lit(1)).alias("issues_opened")
+    )
+    authors = issues.select(F.col("url").alias("_thread_url"), F.col("user.login").alias("_author"))
+    c = comments.join(authors, comments["issue_url"] == authors["_thread_url"], "left")
+    helper = (F.col("author_association") == "COLLABORATOR") & ~F.col("user.login").eqNullSafe(F.col("_author"))
+    said = c.groupBy(
+        F.regexp_extract("issue_url", r"/repos/([^/]+/[^/]+)/", 1).alias("repository"),
+        month.alias("year_month"),
+    ).agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_distinct("user.login").alias("commenters"),
+        F.count_if(helper).alias("_helper"),
+    )
+    both = opened.join(said, ["repository", "year_month"], "full_outer")
+    return both.select(
+        "repository",
+        "year_month",
+        F.coalesce("issues_opened", F.lit(0)).cast("long").alias("issues_opened"),
+        F.coalesce("comments", F.lit(0)).cast("long").alias("comments"),
+        F.coalesce("commenters", F.lit(0)).cast("long").alias("commenters"),
+        (F.col("_helper") / F.col("comments")).alias("collaborator_share"),
+    )

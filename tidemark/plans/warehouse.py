@@ -393,3 +393,53 @@ def top_nations_by_order_value(
     top = totals.orderBy(F.col("total_value").desc(), F.col("n_name")).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("total_value").desc(), F.col("n_name")))
     return top.select(rank.cast("int").alias("rank"), F.col("n_name").alias("nation"), "total_value")
+
+
+def geography_coverage(customers: DataFrame, sellers: DataFrame, geo: DataFrame) -> DataFrame:
+    """Per entity kind and state: how many have a zip prefix with geolocation points.
+
+    The points are reduced to their distinct zip prefixes before the semi-join
+    test, so each customer or seller meets at most one row.
+    """
+    zips = geo.filter(F.col("zip_prefix").isNotNull()).select("zip_prefix").distinct().withColumn(
+        "_known", F.lit(True)
+    )
+
+    def side(df: DataFrame, kind: str, zip_col: str, state_col: str) -> DataFrame:
+        marked = df.join(zips.withColumnRenamed("zip_prefix", zip_col), zip_col, "left")
+        return marked.groupBy(F.col(state_col).alias("state")).agg(
+            F.count(F.lit(1)).alias("entities"),
+            F.count_if(F.col("_known").isNull()).alias("without_geo"),
+        ).withColumn("entity", F.lit(kind))
+
+    both = side(customers, "customer", "customer_zip_prefix", "customer_state").unionByName(
+        side(sellers, "seller", "seller_zip_prefix", "seller_state")
+    )
+    return both.select(
+        "entity",
+        "state",
+        "entities",
+        "without_geo",
+        (F.lit(1.0) - F.col("without_geo") / F.col("entities")).alias("coverage_share"),
+    )
+
+
+def fulfilment_funnel(orders: DataFrame) -> DataFrame:
+    """Per purchase month: orders reaching approval, carrier and customer, and lags.
+
+    Lags are means over the orders that reached the step: hours to approval,
+    days from purchase to carrier and calendar days to delivery.
+    """
+    o = _delivery_days(orders)
+    hours = (F.unix_timestamp("order_approved_ts") - F.unix_timestamp("order_purchase_ts")) / 3600.0
+    to_carrier = F.datediff(F.to_date("order_delivered_carrier_ts"), F.to_date("order_purchase_ts"))
+    return o.groupBy(year_month("order_purchase_ts").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("order_approved_ts").alias("approved"),
+        F.count("order_delivered_carrier_ts").alias("shipped"),
+        F.count("order_delivered_customer_ts").alias("delivered"),
+        F.count_if(F.col("order_status") == "canceled").alias("canceled"),
+        F.avg(hours).alias("mean_approval_hours"),
+        F.avg(to_carrier).alias("mean_days_to_carrier"),
+        F.avg("days_to_delivery").alias("mean_days_to_delivery"),
+    )
