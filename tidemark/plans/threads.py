@@ -89,11 +89,13 @@ def frame_chat(
 ) -> DataFrame:
     """A system message at 0 before each thread, messages shifted by one.
 
+    Messages are numbered from zero, so each thread has exactly one row at 0;
+    the system rows are derived from those rows, with no shuffle.
     ``replies`` (thread key and ``content``) are appended after the last
     message of their thread with the assistant role.
     """
     shifted = messages.withColumn("thread_seq", F.col("thread_seq") + 1)
-    system = messages.select(*THREAD_KEY).distinct().select(
+    system = messages.filter(F.col("thread_seq") == 0).select(
         *THREAD_KEY,
         F.lit(0).cast("long").alias("thread_seq"),
         F.lit("system").alias("role"),
