@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 import sys
@@ -41,9 +43,6 @@ def odd_dir() -> str:
 
 
 def norm(v):
-    import datetime as dt
-    import decimal
-
     if v is None:
         return None
     if hasattr(v, "asDict"):

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import gzip
-import io
 import json
 import os
 import zipfile
 
+import duckdb
 import pytest
 from pyspark.sql.types import StructType
 
+from tidemark.jobs.common import fresh_namespace
 from tidemark.session import run_dir
 from tidemark.sources import archives, files, sinks
 
@@ -103,8 +103,6 @@ def test_write_files_round_trip(spark):
     assert sorted((r["id"], r["body"]) for r in back.collect()) == [(1, "it's\nmultiline"), (2, None)]
     lines = [r["value"] for r in spark.read.text(base + "/insert_values/issues").collect()]
     assert len(lines) == 2
-    import duckdb
-
     con = duckdb.connect()
     con.execute('CREATE TABLE issues ("id" BIGINT, "body" VARCHAR, "user" VARCHAR, "labels" VARCHAR)')
     for line in lines:
@@ -113,8 +111,6 @@ def test_write_files_round_trip(spark):
 
 
 def test_replace_seeds_points_tables_at_the_new_set(spark):
-    from tidemark.jobs.common import fresh_namespace
-
     d = local(spark, "seedsets")
     first, second = os.path.join(d, "1.zip"), os.path.join(d, "2.zip")
     _zip(first, {"x.csv": "a,b\n1,2\n"})

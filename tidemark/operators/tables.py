@@ -240,13 +240,6 @@ def load_stats(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Load
     )
 
 
-def check_unique_batch(batch: DataFrame, keys: Sequence[str]) -> None:
-    """Fail if two different rows share a key (exact repeats are one row)."""
-    dup = batch.groupBy(*keys).count().filter(F.col("count") > 1).limit(1)
-    if dup.count():
-        raise ValueError(f"batch holds different rows for one key of {list(keys)}")
-
-
 def check_batch_keys(batch: DataFrame, keys: Sequence[str]) -> None:
     """One aggregate job: fail on a null key or on two different rows for one key."""
     any_null = F.lit(False)

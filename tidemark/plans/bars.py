@@ -22,7 +22,6 @@ from pyspark.sql.types import (
 )
 
 from tidemark.functions import day_of, fixed_decimals, nan_to_null
-from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.rolling import (
     rolling_mean_col,
     rolling_slope_col,
