@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DecimalType,
@@ -30,6 +30,7 @@ from tidemark.functions import (
     year_month,
 )
 from tidemark.operators.dedup import latest_per_key
+from tidemark.operators.topk import top_groups
 
 MONEY = "decimal(18,3)"
 TOTAL = "decimal(38,3)"
@@ -312,14 +313,20 @@ def fact_order_items(
     )
 
 
-def review_nps(reviews: DataFrame) -> DataFrame:
-    """Per creation month: reviews, promoters (5), detractors (1-3) and the score.
+def review_nps(reviews: DataFrame, by=None) -> DataFrame:
+    """Reviews, promoters (5), detractors (1-3) and the score per group.
 
+    The group is the creation month ``year_month`` unless ``by`` (a column
+    name or Column, or a list of them) says otherwise.
     ``nps = 100 * (promoters - detractors) / reviews``; a null score counts in
     reviews only.
     """
     score = F.col("review_score")
-    agg = reviews.groupBy(year_month("review_creation_ts").alias("year_month")).agg(
+    if by is None:
+        by = [year_month("review_creation_ts").alias("year_month")]
+    elif not isinstance(by, (list, tuple)):
+        by = [by]
+    agg = reviews.groupBy(*by).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_if(score == 5).alias("promoters"),
         F.count_if(score.isin(1, 2, 3)).alias("detractors"),
@@ -389,10 +396,9 @@ def top_nations_by_order_value(
         customers.select("c_custkey", "c_nationkey"),
         per_customer["o_custkey"] == customers["c_custkey"],
     ).join(nations.select("n_nationkey", "n_name"), F.col("c_nationkey") == F.col("n_nationkey"))
-    totals = with_nation.groupBy("n_name").agg(F.sum("v").alias("total_value"))
-    top = totals.orderBy(F.col("total_value").desc(), F.col("n_name")).limit(n)
-    rank = F.row_number().over(Window.orderBy(F.col("total_value").desc(), F.col("n_name")))
-    return top.select(rank.cast("int").alias("rank"), F.col("n_name").alias("nation"), "total_value")
+    top = top_groups(with_nation.select(F.col("n_name").alias("nation"), "v"), "nation", "v", n, "total_value")
+    return top.select("rank", "nation", "total_value")
+
 
 
 def geography_coverage(customers: DataFrame, sellers: DataFrame, geo: DataFrame) -> DataFrame:
