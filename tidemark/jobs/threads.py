@@ -59,7 +59,7 @@ def latest_record_merge(spark: SparkSession, root: str) -> DataFrame:
     comments = read_table(spark, root, "issue_comments")
     table = f"{fresh_namespace(spark, 'forge')}.issue_comments"
     tables.ensure_table(spark, table, comments.schema)
-    tables.upsert(spark, table, th.latest_records(comments), ["id"])
+    tables.merge_records(spark, table, comments)
     return spark.table(table)
 
 

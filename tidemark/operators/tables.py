@@ -326,3 +326,18 @@ def merge_latest(
     winners = latest_per_key(rivals.unionByName(batch), keys, [order_by])
     kept = target.join(key_rows, keys, "left_anti")
     _swap_in(spark, name, kept.unionByName(winners), touched)
+
+
+def merge_records(
+    spark: SparkSession,
+    name: str,
+    records: DataFrame,
+    primary_key: Sequence[str] = ("id",),
+    order_by: str = "updated_at",
+) -> None:
+    """API records merged on their primary key, the latest-updated version winning.
+
+    Records may arrive in any order and more than once; the table ends with one
+    row per key whatever the order.
+    """
+    merge_latest(spark, name, records, list(primary_key), order_by)
