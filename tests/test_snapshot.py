@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tidemark.functions import ntz
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.snapshot import empty_history, scd2_backfill, scd2_run
 
@@ -28,7 +29,7 @@ EXTRACTS = [
 
 
 def current_at(df, t):
-    seen = df.filter(F.col("at") <= F.lit(t))
+    seen = df.filter(F.col("at") <= ntz(t))
     return latest_per_key(seen, ["id"], ["at"]).select("id", "city", "zip", "other")
 
 

@@ -5,6 +5,7 @@ from tidemark.functions.columns import (
     digits_to_int,
     fixed_decimals,
     nan_to_null,
+    ntz,
     round_half_even_int,
     week_of_year_monday,
     year_month,
@@ -15,6 +16,7 @@ __all__ = [
     "digits_to_int",
     "fixed_decimals",
     "nan_to_null",
+    "ntz",
     "round_half_even_int",
     "week_of_year_monday",
     "year_month",

@@ -6,6 +6,8 @@ whole-stage code generation; none of them runs Python per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,3 +66,13 @@ def fixed_decimals(col: str | Column, places: int = 4, null_text: str = "None")
     magnitude = F.format_string(f"%.{places}f", F.round(F.abs(c), places))
     signed = F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), magnitude)
     return F.when(c.isNull(), F.lit(null_text)).otherwise(signed)
+
+
+def ntz(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal.
+
+    A plain ``F.lit(datetime)`` becomes a zoned timestamp through the Python
+    process's zone and is compared with zone-less columns through the session's
+    zone; going through text avoids both.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

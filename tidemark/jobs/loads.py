@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import ntz
 from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
 from tidemark.operators.dedup import latest_per_key
@@ -39,7 +40,7 @@ def replace_load(spark: SparkSession, root: str) -> DataFrame:
     sellers = read_table(spark, root, "shop_sellers")
     table = _table_like(spark, "raw", "sellers", sellers)
     tables.append(spark, table, sellers)
-    batch = sellers.filter(F.col("extracted_at") >= F.lit(REPLACE_FROM))
+    batch = sellers.filter(F.col("extracted_at") >= ntz(REPLACE_FROM))
     tables.replace(spark, table, batch, "truncate-and-insert")
     tables.replace(spark, table, batch, "insert-from-staging")
     return spark.table(table)
@@ -59,7 +60,7 @@ def merge_load(spark: SparkSession, root: str) -> DataFrame:
 
 def _customer_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     customers = read_table(spark, root, "shop_customers")
-    early = F.col("extracted_at") < F.lit(UPSERT_SPLIT)
+    early = F.col("extracted_at") < ntz(UPSERT_SPLIT)
     target = latest_per_key(customers.filter(early), ["customer_id"], ["extracted_at"])
     batch = latest_per_key(customers.filter(~early), ["customer_id"], ["extracted_at"])
     return customers, target, batch
@@ -89,7 +90,7 @@ def predicate_delete(spark: SparkSession, root: str) -> DataFrame:
     reviews = read_table(spark, root, "order_reviews")
     table = _table_like(spark, "raw", "reviews", reviews)
     tables.append(spark, table, reviews)
-    predicate = F.col("review_answer_timestamp") < F.lit(DELETE_BEFORE)
+    predicate = F.col("review_answer_timestamp") < ntz(DELETE_BEFORE)
     tables.delete_where(spark, table, predicate)
     tables.delete_where(spark, table, predicate)
     return spark.table(table)

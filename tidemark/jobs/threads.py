@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tidemark.functions import ntz
 from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
 from tidemark.plans import inference
@@ -71,7 +72,7 @@ def store_threads(spark: SparkSession, table: str, messages: DataFrame) -> table
 
 def thread_store_upsert(spark: SparkSession, root: str) -> DataFrame:
     issues, comments = _records(spark, root)
-    early = F.col("updated_at") < F.lit(STORE_SPLIT)
+    early = F.col("updated_at") < ntz(STORE_SPLIT)
     before = th.frame_chat(_messages(issues.filter(early), comments.filter(early)))
     after = th.frame_chat(_messages(issues, comments))
     table = f"{fresh_namespace(spark, 'forge')}.threads"

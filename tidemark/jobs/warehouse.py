@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import digits_to_int
+from tidemark.functions import digits_to_int, ntz
 from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import quality, tables
 from tidemark.operators.snapshot import scd2_backfill
@@ -350,7 +350,7 @@ def fact_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """
     m = Models(spark, root)
     items = m.stg_order_items
-    early = F.col("shipping_limit_ts") < F.lit(INCREMENTAL_SPLIT)
+    early = F.col("shipping_limit_ts") < ntz(INCREMENTAL_SPLIT)
     keys = ["order_id", "order_item_id"]
 
     def build(cond):

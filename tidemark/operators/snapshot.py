@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import ntz
+
 SCD_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
 
 
@@ -47,7 +49,7 @@ def scd2_run(
     """
     keys = list(keys)
     data_cols = current.columns
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz(as_of)
     closed = history.filter(F.col("valid_to").isNotNull())
     open_ = history.filter(F.col("valid_to").isNull())
     marked = current.withColumn("_present", F.lit(True))

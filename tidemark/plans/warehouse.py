@@ -437,7 +437,7 @@ def fulfilment_funnel(orders: DataFrame) -> DataFrame:
     days from purchase to carrier and calendar days to delivery.
     """
     o = _delivery_days(orders)
-    hours = (F.unix_timestamp("order_approved_ts") - F.unix_timestamp("order_purchase_ts")) / 3600.0
+    hours = F.timestamp_diff("SECOND", F.col("order_purchase_ts"), F.col("order_approved_ts")) / 3600.0
     to_carrier = F.datediff(F.to_date("order_delivered_carrier_ts"), F.to_date("order_purchase_ts"))
     return o.groupBy(year_month("order_purchase_ts").alias("year_month")).agg(
         F.count(F.lit(1)).alias("orders"),
