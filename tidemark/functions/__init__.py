@@ -4,6 +4,7 @@ from tidemark.functions.columns import (
     day_of,
     digits_to_int,
     fixed_decimals,
+    key_bucket,
     nan_to_null,
     ntz,
     round_half_even_int,
@@ -15,6 +16,7 @@ __all__ = [
     "day_of",
     "digits_to_int",
     "fixed_decimals",
+    "key_bucket",
     "nan_to_null",
     "ntz",
     "round_half_even_int",

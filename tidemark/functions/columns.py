@@ -76,3 +76,12 @@ def ntz(value: dt.datetime) -> Column:
     zone; going through text avoids both.
     """
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def key_bucket(cols: list[str], buckets: int) -> Column:
+    """A stable bucket number in ``[0, buckets)`` from key columns.
+
+    Used as a partition column for keyed tables with no natural partition, so
+    that an upsert rewrites only the buckets its batch touches.
+    """
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")

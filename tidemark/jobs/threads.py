@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tidemark.functions import ntz
+from tidemark.functions import key_bucket, ntz
 from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
 from tidemark.plans import inference
@@ -59,15 +59,47 @@ def latest_record_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merges comment records on id into a table, the latest update winning."""
     comments = read_table(spark, root, "issue_comments")
     table = f"{fresh_namespace(spark, 'forge')}.issue_comments"
-    tables.ensure_table(spark, table, comments.schema)
-    tables.merge_records(spark, table, comments)
-    return spark.table(table)
+    comment_store(spark, table, comments.schema)
+    tables.merge_records(spark, table, with_comment_bucket(comments))
+    return spark.table(table).drop("bucket")
+
+
+BUCKETS = 16
 
 
 def store_threads(spark: SparkSession, table: str, messages: DataFrame) -> tables.LoadStats:
-    """Create the thread table if absent and upsert messages on their four keys."""
-    tables.ensure_table(spark, table, THREAD_SCHEMA)
-    return tables.upsert(spark, table, messages, th.MESSAGE_KEY)
+    """Create the thread table if absent and upsert messages on their four keys.
+
+    The table is partitioned by a hash bucket of the thread key, so an upsert
+    rewrites only the buckets of the threads it changes.
+    """
+    tables.ensure_table(
+        spark,
+        table,
+        StructType([*THREAD_SCHEMA.fields, StructField("bucket", IntegerType())]),
+        partition_by=["bucket"],
+    )
+    bucketed = messages.withColumn("bucket", key_bucket(th.THREAD_KEY, BUCKETS))
+    return tables.upsert(spark, table, bucketed, th.MESSAGE_KEY)
+
+
+def thread_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The stored messages without the storage bucket."""
+    return spark.table(table).select(*THREAD_SCHEMA.fieldNames())
+
+
+def comment_store(spark: SparkSession, table: str, schema: StructType) -> None:
+    """A comment table partitioned by a hash bucket of the comment id."""
+    tables.ensure_table(
+        spark,
+        table,
+        StructType([*schema.fields, StructField("bucket", IntegerType())]),
+        partition_by=["bucket"],
+    )
+
+
+def with_comment_bucket(records: DataFrame) -> DataFrame:
+    return records.withColumn("bucket", key_bucket(["id"], BUCKETS))
 
 
 def thread_store_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +110,7 @@ def thread_store_upsert(spark: SparkSession, root: str) -> DataFrame:
     table = f"{fresh_namespace(spark, 'forge')}.threads"
     store_threads(spark, table, before)
     store_threads(spark, table, after)
-    return spark.table(table)
+    return thread_rows(spark, table)
 
 
 _ISSUES_LATEST = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn
