@@ -25,34 +25,42 @@ def _bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per ticker and day, latest fetch winning."""
     return bars.current_bars(_bars(spark, root))
 
 
 def rolling_means(spark: SparkSession, root: str) -> DataFrame:
+    """Seven- and thirty-row moving averages of the close per ticker."""
     return bars.rolling_means(current_bars(spark, root))
 
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-row sample standard deviation of the close per ticker."""
     return bars.rolling_volatility(current_bars(spark, root))
 
 
 def rolling_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-row least-squares trend of the close per ticker."""
     return bars.rolling_trend(current_bars(spark, root))
 
 
 def ticker_indicators_on_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's indicators on the analysis day, computed over full history."""
     return bars.indicators_on_date(current_bars(spark, root), ANALYSIS_DAY)
 
 
 def ticker_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows and latest day per ticker."""
     return bars.ticker_stats(_bars(spark, root))
 
 
 def retention_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """Latest day of the whole table and the 31-day retention cutoff."""
     return bars.retention_cutoff(_bars(spark, root), RETENTION_DAYS)
 
 
 def price_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Current close for every stored (ticker, day) and for each ticker on a later day."""
     current = current_bars(spark, root)
     requests = current.select("ticker", "day").unionByName(
         current.select("ticker").distinct().withColumn("day", F.lit(LOOKUP_EXTRA_DAY))
@@ -61,11 +69,13 @@ def price_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The newest ten bars of the ticker with the most bars."""
     current = current_bars(spark, root)
     return bars.latest_bars(current, bars.busiest_ticker(current), 10)
 
 
 def indicator_prompts(spark: SparkSession, root: str) -> DataFrame:
+    """Buy, hold or sell questions of at most 50 tickers from the analysis day's indicators."""
     return bars.indicator_prompts(ticker_indicators_on_date(spark, root), 50)
 
 
@@ -98,6 +108,7 @@ def load_bars(spark: SparkSession, table: str, fetched: DataFrame) -> tables.Loa
 
 
 def daily_bars_load(spark: SparkSession, root: str) -> DataFrame:
+    """Upserts every fetched bar into a new bars table; the latest fetch of each (ticker, date) wins."""
     table = f"{fresh_namespace(spark, 'market')}.bars"
     load_bars(spark, table, _bars(spark, root))
     return spark.table(table).select(*bars.BARS_SCHEMA.fieldNames())
@@ -165,6 +176,7 @@ def trim_retention(spark: SparkSession, table: str, days: int = RETENTION_DAYS)
 
 
 def bars_retention_trim(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the bars into a month-partitioned table and trims it to the retention window, twice."""
     ns = fresh_namespace(spark, "market")
     table = f"{ns}.price_bars"
     source = _bars(spark, root)

@@ -39,10 +39,12 @@ def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of every marketplace, bar and issue table, repeats included."""
     return row_counts({t: read_table(spark, root, t) for t in COUNTED_TABLES})
 
 
 def approx_unique_buyers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buyers per customer state (HyperLogLog++, 2% relative error)."""
     customers = read_table(spark, root, "shop_customers")
     return approx.distinct_per_group(
         customers, "customer_state", "customer_unique_id", "unique_buyers", rsd=0.02
@@ -50,6 +52,7 @@ def approx_unique_buyers_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_delivery_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per purchase month (rank error well under 1%)."""
     orders = wh.orders_delivery_enriched(wh.stg_orders(read_table(spark, root, "shop_orders")))
     delivered = orders.filter(F.col("days_to_delivery").isNotNull()).withColumn(
         "year_month", wh.year_month("order_purchase_ts")
@@ -60,6 +63,7 @@ def approx_delivery_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_hot_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers holding at least 1% of all order item rows, with their item counts."""
     items = read_table(spark, root, "order_items")
     return approx.heavy_hitters(items, "seller_id", 0.01, "est_items")
 

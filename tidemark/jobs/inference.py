@@ -13,11 +13,13 @@ LABEL_TOP_N = 3
 
 
 def top_class_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Top five classes and probabilities of each embeddings vector read as logits."""
     vectors = read_table(spark, root, "embeddings")
     return inf.top_n_classes(vectors, "embedding", TOP_N, ["vec_id"])
 
 
 def class_label_text(spark: SparkSession, root: str) -> DataFrame:
+    """Top three classes of each vector written as 'class_k[prob], ...'."""
     vectors = read_table(spark, root, "embeddings")
     logits = F.col("embedding")
     top = inf.top_n_array(inf.softmax(logits), LABEL_TOP_N)

@@ -67,6 +67,7 @@ def _customer_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
 
 
 def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Upserts the later customer extracts into a table of the earlier ones, keyed by customer."""
     customers, target, batch = _customer_split(spark, root)
     table = _table_like(spark, "raw", "customers", customers)
     tables.append(spark, table, target)
@@ -87,6 +88,7 @@ def load_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predicate_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Deletes reviews answered before mid-2017 from a copy of the review table, twice."""
     reviews = read_table(spark, root, "order_reviews")
     table = _table_like(spark, "raw", "reviews", reviews)
     tables.append(spark, table, reviews)

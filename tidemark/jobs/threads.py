@@ -33,6 +33,7 @@ def _records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def issue_field_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Issue and comment records reduced to the fields a chat needs."""
     issues, comments = _records(spark, root)
     return th.project_fields(issues, th.KEEP_FIELDS, "issues").unionByName(
         th.project_fields(comments, th.KEEP_FIELDS, "comments")
@@ -44,14 +45,17 @@ def _messages(issues: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def issue_chat_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every issue and its comments as a numbered chat with user and assistant roles."""
     return _messages(*_records(spark, root))
 
 
 def framed_chat_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Issue chats with the system prompt first, numbered from zero."""
     return th.frame_chat(_messages(*_records(spark, root)))
 
 
 def chat_message_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Each thread's framed messages as the ordered list a chat model takes."""
     return th.collect_chat(th.frame_chat(_messages(*_records(spark, root))))
 
 
@@ -103,6 +107,7 @@ def with_comment_bucket(records: DataFrame) -> DataFrame:
 
 
 def thread_store_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Upserts threads as of the start of 2024, then all threads, into a thread table."""
     issues, comments = _records(spark, root)
     early = F.col("updated_at") < ntz(STORE_SPLIT)
     before = th.frame_chat(_messages(issues.filter(early), comments.filter(early)))
@@ -207,6 +212,7 @@ def summarize_threads(
 
 
 def thread_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Issues opened, comments, commenters and collaborator share per repository and month."""
     issues, comments = _records(spark, root)
     return th.thread_activity(th.latest_records(issues), th.latest_records(comments))
 

@@ -168,20 +168,24 @@ def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_nps(spark: SparkSession, root: str) -> DataFrame:
+    """NPS-style review score per creation month."""
     return wh.review_nps(Models(spark, root).stg_order_reviews)
 
 
 def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Items and revenue per purchase month and product category."""
     m = Models(spark, root)
     return wh.monthly_category_revenue(m.fact_order_items, m.dim_products)
 
 
 def seller_late_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered and late items, late share and mean delivery days per seller."""
     m = Models(spark, root)
     return wh.seller_late_delivery(m.fact_order_items, m.dim_sellers)
 
 
 def top_nations_by_order_value(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nations with the largest total order value."""
     return wh.top_nations_by_order_value(
         read_table(spark, root, "orders"),
         read_table(spark, root, "customer"),
@@ -296,22 +300,27 @@ def negative_revenue_violations_of(m) -> DataFrame:
 
 
 def unique_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Key values occurring more than once in the seven uniqueness tests."""
     return unique_violations_of(Models(spark, root))
 
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts of the twelve not-null tested columns."""
     return not_null_violations_of(Models(spark, root))
 
 
 def orphan_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Child keys without a parent in the five relationship tests."""
     return orphan_key_violations_of(Models(spark, root))
 
 
 def order_status_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Staged order statuses outside the accepted eight, with counts."""
     return order_status_violations_of(Models(spark, root))
 
 
 def negative_revenue_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose item revenue is negative."""
     return negative_revenue_violations_of(Models(spark, root))
 
 
@@ -338,6 +347,7 @@ def contract_report(spark: SparkSession, fact: DataFrame, orders: DataFrame) ->
 
 
 def fact_contract_report(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table checked against its 14-column contract and column tests."""
     m = Models(spark, root)
     return contract_report(spark, m.fact_order_items, m.stg_orders)
 
@@ -440,6 +450,7 @@ def build_warehouse(
 
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the whole warehouse and returns the 26-test report."""
     return build_warehouse(spark, root)
 
 
@@ -732,11 +743,13 @@ FROM range(DATE '{DATE_SPINE_START}', DATE '{DATE_SPINE_END}', INTERVAL 1 DAY) t
 
 
 def customer_geography_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and sellers per state without geolocation points for their zip."""
     m = Models(spark, root)
     return wh.geography_coverage(m.stg_customers, m.stg_sellers, m.stg_geolocation)
 
 
 def order_fulfilment_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Orders approved, shipped, delivered and canceled per purchase month, with lags."""
     return wh.fulfilment_funnel(Models(spark, root).stg_orders)
 
 
