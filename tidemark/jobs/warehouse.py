@@ -607,7 +607,8 @@ GROUP BY f.seller_id, s.seller_state
 
 TOP_NATIONS_BY_ORDER_VALUE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY total_value DESC, nation) AS INTEGER) AS rank, nation, total_value
-FROM (SELECT n.n_name AS nation, sum(o.o_totalprice) AS total_value
+FROM (SELECT n.n_name AS nation,
+             CAST(sum(CAST(o.o_totalprice AS DECIMAL(38,10))) AS DOUBLE) AS total_value
       FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey
       JOIN nation n ON c.c_nationkey = n.n_nationkey GROUP BY n.n_name)
 ORDER BY total_value DESC, nation LIMIT 10

@@ -389,15 +389,17 @@ def top_nations_by_order_value(
     """The ``n`` nations whose customers' orders have the largest total value.
 
     Orders are summed per customer before the customer join, so the join sees
-    one row per customer instead of one per order.
+    one row per customer instead of one per order. Sums are exact decimals, so
+    the totals do not depend on the order in which partitions are added.
     """
-    per_customer = orders.groupBy("o_custkey").agg(F.sum("o_totalprice").alias("v"))
+    exact = F.col("o_totalprice").cast("decimal(38,10)")
+    per_customer = orders.groupBy("o_custkey").agg(F.sum(exact).alias("v"))
     with_nation = per_customer.join(
         customers.select("c_custkey", "c_nationkey"),
         per_customer["o_custkey"] == customers["c_custkey"],
     ).join(nations.select("n_nationkey", "n_name"), F.col("c_nationkey") == F.col("n_nationkey"))
     top = top_groups(with_nation.select(F.col("n_name").alias("nation"), "v"), "nation", "v", n, "total_value")
-    return top.select("rank", "nation", "total_value")
+    return top.select("rank", "nation", F.col("total_value").cast("double").alias("total_value"))
 
 
 
