@@ -66,7 +66,7 @@ def test_zipped_csv_members_and_errors(spark):
     assert sorted(tuple(r) for r in tables["x"].collect()) == [("1", "two, with comma"), ("3", "4")]
     bad = os.path.join(d, "bad.zip")
     with open(bad, "wb") as f:
-        f.write(b"not a zip")
+        f.write(b"not a zip")  # a corrupt archive made up for the test
     empty = os.path.join(d, "empty.zip")
     _zip(empty, {"README.txt": "none"})
     twice = os.path.join(d, "twice.zip")
