@@ -181,18 +181,21 @@ def enrich_text(
     df: DataFrame,
     field: str,
     factory: ModelFactory,
-    max_chars: int = 512,
+    max_chars: int | None = None,
     batch_size: int = 32,
 ) -> DataFrame:
     """Runs a text classifier on ``field`` and adds its ``label`` and ``score``.
 
-    A missing text becomes ''; text is truncated to ``max_chars`` before the
-    call. If an output name collides with an input column, the input wins.
+    A missing text becomes ''. Texts go to the model whole; a model truncates
+    to its own input limit, as a tokenizer does. ``max_chars`` cuts texts
+    before the call when a model cannot. If an output name collides with an
+    input column, the input wins.
     """
     fields = [StructField("label", StringType()), StructField("score", FloatType())]
 
     def to_input(b: pd.DataFrame) -> list:
-        return [("" if t is None else str(t))[:max_chars] for t in b[field]]
+        texts = ["" if t is None else str(t) for t in b[field]]
+        return texts if max_chars is None else [t[:max_chars] for t in texts]
 
     def from_output(outs: list) -> dict:
         return {
