@@ -7,8 +7,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tidemark.functions import ntz
+from tidemark.functions import key_bucket, ntz, year_month
 from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
 from tidemark.operators.dedup import latest_per_key
@@ -58,6 +59,21 @@ def merge_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table)
 
 
+CUSTOMER_BUCKETS = 16
+
+
+def _bucketed_customers(spark: SparkSession, like: DataFrame) -> str:
+    """A customers table partitioned by a hash bucket of the customer id."""
+    table = f"{fresh_namespace(spark, 'raw')}.customers"
+    schema = StructType([*like.schema.fields, StructField("bucket", IntegerType())])
+    tables.ensure_table(spark, table, schema, partition_by=["bucket"])
+    return table
+
+
+def _with_bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn("bucket", key_bucket(["customer_id"], CUSTOMER_BUCKETS))
+
+
 def _customer_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     customers = read_table(spark, root, "shop_customers")
     early = F.col("extracted_at") < ntz(UPSERT_SPLIT)
@@ -69,18 +85,18 @@ def _customer_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
 def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upserts the later customer extracts into a table of the earlier ones, keyed by customer."""
     customers, target, batch = _customer_split(spark, root)
-    table = _table_like(spark, "raw", "customers", customers)
-    tables.append(spark, table, target)
-    tables.upsert(spark, table, batch, ["customer_id"])
-    return spark.table(table)
+    table = _bucketed_customers(spark, customers)
+    tables.append(spark, table, _with_bucket(target))
+    tables.upsert(spark, table, _with_bucket(batch), ["customer_id"])
+    return spark.table(table).drop("bucket")
 
 
 def load_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Counts of the keyed upsert, taken before it writes."""
     customers, target, batch = _customer_split(spark, root)
-    table = _table_like(spark, "raw", "customers", customers)
-    tables.append(spark, table, target)
-    stats = tables.upsert(spark, table, batch, ["customer_id"])
+    table = _bucketed_customers(spark, customers)
+    tables.append(spark, table, _with_bucket(target))
+    stats = tables.upsert(spark, table, _with_bucket(batch), ["customer_id"])
     return spark.createDataFrame(
         [dataclasses.astuple(stats)],
         "processed bigint, inserted bigint, updated bigint, unchanged bigint",
@@ -88,14 +104,20 @@ def load_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predicate_delete(spark: SparkSession, root: str) -> DataFrame:
-    """Deletes reviews answered before mid-2017 from a copy of the review table, twice."""
+    """Deletes reviews answered before mid-2017 from a copy of the review table, twice.
+
+    The copy is partitioned by answer month, so a delete rewrites only the
+    months holding matching rows and drops months it empties.
+    """
     reviews = read_table(spark, root, "order_reviews")
-    table = _table_like(spark, "raw", "reviews", reviews)
-    tables.append(spark, table, reviews)
+    table = f"{fresh_namespace(spark, 'raw')}.reviews"
+    schema = StructType([*reviews.schema.fields, StructField("answer_month", StringType())])
+    tables.ensure_table(spark, table, schema, partition_by=["answer_month"])
+    tables.append(spark, table, reviews.withColumn("answer_month", year_month("review_answer_timestamp")))
     predicate = F.col("review_answer_timestamp") < ntz(DELETE_BEFORE)
     tables.delete_where(spark, table, predicate)
     tables.delete_where(spark, table, predicate)
-    return spark.table(table)
+    return spark.table(table).drop("answer_month")
 
 
 APPEND_LOAD_SQL = "SELECT * FROM shop_sellers UNION ALL SELECT * FROM shop_sellers"
