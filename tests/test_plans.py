@@ -52,3 +52,15 @@ def test_partitioned_bars_prune_months(spark, small_dir):
     bar_jobs.load_bars(spark, table, spark.read.parquet(os.path.join(small_dir, "price_bars.parquet")))
     text = plan(spark.table(table).filter(F.col("month") == "2024-06"))
     assert "PartitionFilters: [isnotnull(month" in text
+
+
+def test_upsert_reads_only_touched_partitions(spark, small_dir):
+    from tidemark.operators import tables
+
+    table = f"{fresh_namespace(spark, 'market')}.bars"
+    raw = spark.read.parquet(os.path.join(small_dir, "price_bars.parquet"))
+    bar_jobs.load_bars(spark, table, raw)
+    batch = bars.with_month(raw.filter(F.col("date").startswith("2024-12")).select(*bars.BARS_SCHEMA.fieldNames()))
+    target, touched = tables._touched(spark, table, batch)
+    assert "PartitionFilters: [isnotnull(month" in plan(target) and "(month" in plan(target).split("PartitionFilters")[1]
+    assert [r["month"] for r in touched.collect()] == ["2024-12"]

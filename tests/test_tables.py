@@ -120,3 +120,15 @@ def test_merge_latest_is_order_independent(spark):
     tables.merge_latest(spark, name, older, ["k"], "ts")
     tables.merge_latest(spark, name, newer, ["k"], "ts")
     assert sorted(tuple(r) for r in spark.table(name).collect()) == [("a", 2, 20), ("b", 1, 10)]
+
+
+def test_drop_partitions_and_scoped_delete(spark):
+    name = make_table(spark, [("a", 1, "2024-01"), ("b", 2, "2024-02"), ("c", 3, "2024-03"), ("d", 4, None)],
+                      partition_by=["note"])
+    assert tables.drop_partitions(spark, name, F.col("note") < "2024-02") == 1
+    tables.delete_where(spark, name, F.col("v") < 3, scope=F.col("note") == "2024-02")
+    assert rows(spark, name) == [("c", 3, "2024-03"), ("d", 4, None)]
+    parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect())
+    assert parts == ["note=2024-03", "note=__HIVE_DEFAULT_PARTITION__"]
+    tables.delete_where(spark, name, "v > 100")
+    assert len(rows(spark, name)) == 2

@@ -161,16 +161,43 @@ def lookup_or_fetch(spark: SparkSession, table: str, requests: DataFrame, provid
     return hits.unionByName(answered)
 
 
+def latest_stored_day(spark: SparkSession, table: str) -> dt.date | None:
+    """The latest day of a month-partitioned bars table, reading only its newest month."""
+    months = [
+        spec[bars.BAR_PARTITION]
+        for spec in tables.partition_values(spark, table)
+        if spec[bars.BAR_PARTITION] is not None
+    ]
+    if not months:
+        return None
+    newest = spark.table(table).filter(F.col(bars.BAR_PARTITION) == F.lit(max(months)))
+    return newest.agg(F.max(bars.day_of("date"))).first()[0]
+
+
+def expire_bars(spark: SparkSession, table: str, cutoff: dt.date) -> None:
+    """Deletes bars before ``cutoff`` from a month-partitioned bars table.
+
+    Months wholly before the cutoff's month are dropped from the catalog without
+    being read; only the cutoff's own month is read and rewritten.
+    """
+    month = cutoff.strftime("%Y-%m")
+    part = F.col(bars.BAR_PARTITION)
+    tables.drop_partitions(spark, table, part < F.lit(month))
+    tables.delete_where(spark, table, bars.expired_predicate(cutoff), scope=part == F.lit(month))
+
+
 def trim_retention(spark: SparkSession, table: str, days: int = RETENTION_DAYS) -> dict:
     """Per-ticker statistics, delete bars before the cutoff, statistics again.
 
-    The cutoff is the latest day in the whole table minus ``days``; an empty
-    table is left alone. Running it again deletes nothing more.
+    The cutoff is the latest day in the whole table minus ``days``, read from
+    the newest month partition; an empty table is left alone. Running it again
+    deletes nothing more.
     """
     before = bars.ticker_stats(spark.table(table))
-    cutoff = bars.retention_cutoff(spark.table(table), days).first()["cutoff_date"]
+    latest = latest_stored_day(spark, table)
+    cutoff = None if latest is None else latest - dt.timedelta(days=days)
     if cutoff is not None:
-        tables.delete_where(spark, table, bars.expired_predicate(cutoff))
+        expire_bars(spark, table, cutoff)
     after = bars.ticker_stats(spark.table(table))
     return {"before": before, "cutoff": cutoff, "after": after}
 

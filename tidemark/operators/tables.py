@@ -119,11 +119,7 @@ def _swap_in(
                 staged.select(*parts).distinct(), parts, "left_anti"
             )
             # Bounded by the number of partitions a change touched.
-            for row in emptied.collect():
-                spec = ", ".join(
-                    f"{p} = {_sql_literal(row[p])}" for p in parts
-                )
-                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+            _drop(spark, name, parts, emptied.collect())
     spark.catalog.refreshTable(name)
 
 
@@ -191,14 +187,44 @@ def replace(
     spark.catalog.refreshTable(name)
 
 
+def partition_filter(parts: Sequence[str], values: list) -> Column:
+    """A literal filter on partition columns matching any of the given value rows.
+
+    Literal filters are pruned at planning time, so only those partitions are
+    listed and read.
+    """
+    if not values:
+        return F.lit(False)
+    if len(parts) == 1:
+        p = parts[0]
+        present = [r[p] for r in values if r[p] is not None]
+        cond = F.col(p).isin(present) if present else F.lit(False)
+        if any(r[p] is None for r in values):
+            cond = cond | F.col(p).isNull()
+        return cond
+    cond = F.lit(False)
+    for r in values:
+        row = F.lit(True)
+        for p in parts:
+            row = row & (F.col(p).isNull() if r[p] is None else F.col(p) == F.lit(r[p]))
+        cond = cond | row
+    return cond
+
+
 def _touched(spark: SparkSession, name: str, keys_df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The target restricted to partitions that ``keys_df`` names, if partitioned."""
+    """The target restricted to partitions that ``keys_df`` names, if partitioned.
+
+    The partition values are collected (one row per partition a change
+    touches, not per data row) and applied as a literal filter, so the scan
+    reads only those partitions.
+    """
     target = spark.table(name)
     parts = partition_columns(spark, name)
     if not parts:
         return target, None
-    touched = keys_df.select(*parts).distinct()
-    return target.join(touched, parts, "left_semi"), touched
+    values = keys_df.select(*parts).distinct().collect()
+    touched = spark.createDataFrame(values, keys_df.select(*parts).schema)
+    return target.filter(partition_filter(parts, values)), touched
 
 
 def merge(spark: SparkSession, name: str, batch: DataFrame, merge_key: Sequence[str]) -> None:
@@ -282,20 +308,74 @@ def upsert(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str]
     return stats
 
 
-def delete_where(spark: SparkSession, name: str, predicate: Column | str) -> None:
-    """Remove the rows where ``predicate`` is true; false or null rows stay."""
+def delete_where(
+    spark: SparkSession, name: str, predicate: Column | str, scope: Column | str | None = None
+) -> None:
+    """Remove the rows where ``predicate`` is true; false or null rows stay.
+
+    ``scope`` is an optional filter on partition columns that holds for every
+    row the predicate could match (the months up to a cutoff, say); only
+    partitions inside it are read. Only partitions holding matching rows are
+    rewritten, and partitions left empty are dropped.
+    """
     pred = F.expr(predicate) if isinstance(predicate, str) else predicate
     target = spark.table(name)
+    if scope is not None:
+        target = target.filter(F.expr(scope) if isinstance(scope, str) else scope)
     parts = partition_columns(spark, name)
     doomed = F.coalesce(pred, F.lit(False))
     if parts:
-        touched = stage(target.filter(doomed).select(*parts).distinct(), "delete-parts")
-        scope = target.join(touched, parts, "left_semi")
-        _swap_in(spark, name, scope.filter(~doomed), touched)
+        values = target.filter(doomed).select(*parts).distinct().collect()
+        if not values:
+            return
+        touched = spark.createDataFrame(values, target.select(*parts).schema)
+        hit = spark.table(name).filter(partition_filter(parts, values))
+        _swap_in(spark, name, hit.filter(~doomed), touched)
     else:
         _swap_in(spark, name, target.filter(~doomed))
 
 
+def partition_values(spark: SparkSession, name: str) -> list[dict]:
+    """The table's partitions as dicts of text values (None for a null value), from the catalog."""
+    out = []
+    for r in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        spec = dict(kv.split("=", 1) for kv in r[0].split("/"))
+        out.append({k: None if v == "__HIVE_DEFAULT_PARTITION__" else v for k, v in spec.items()})
+    return out
+
+
+def drop_partitions(spark: SparkSession, name: str, condition: Column | str) -> int:
+    """Drops whole partitions whose values satisfy ``condition``, without reading them.
+
+    Returns how many were dropped. Partition values come from the catalog.
+    """
+    parts = partition_columns(spark, name)
+    if not parts:
+        raise ValueError(f"{name} is not partitioned")
+    rows = [tuple(spec[p] for p in parts) for spec in partition_values(spark, name)]
+    if not rows:
+        return 0
+    schema = spark.table(name).select(*parts).schema
+    typed = spark.createDataFrame(
+        rows, ", ".join(f"`{p}` string" for p in parts)
+    ).select(*[F.col(p).cast(schema[p].dataType).alias(p) for p in parts])
+    cond = F.expr(condition) if isinstance(condition, str) else condition
+    doomed = typed.filter(F.coalesce(cond, F.lit(False))).collect()
+    _drop(spark, name, parts, doomed)
+    if doomed:
+        spark.catalog.refreshTable(name)
+    return len(doomed)
+
+
+def _drop(spark: SparkSession, name: str, parts: Sequence[str], rows: list, per_statement: int = 200) -> None:
+    """Drops the partitions named by ``rows``, many per statement."""
+    specs = [
+        "PARTITION (" + ", ".join(f"{p} = {_sql_literal(r[p])}" for p in parts) + ")" for r in rows
+    ]
+    for i in range(0, len(specs), per_statement):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs[i:i + per_statement])}")
+
+
 def append_new_columns(spark: SparkSession, name: str, batch: DataFrame) -> list[str]:
     """Add the batch's columns that the table lacks; old rows read them as null."""
     existing = {c.lower() for c in spark.table(name).columns}

@@ -12,6 +12,7 @@ dropped, so state (where there is any) is kept for every key.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidemark.jobs.bars import expire_bars, latest_stored_day
 from tidemark.operators import tables
 from tidemark.plans import bars as bar_plans
 from tidemark.plans import warehouse as wh
@@ -108,9 +110,9 @@ def ingest_bars(
         return bar_plans.with_month(bar_plans.clean_bars(df))
 
     def trim(session: SparkSession, name: str) -> None:
-        cutoff = bar_plans.retention_cutoff(session.table(name), retain_days).first()["cutoff_date"]
-        if cutoff is not None:
-            tables.delete_where(session, name, bar_plans.expired_predicate(cutoff))
+        latest = latest_stored_day(session, name)
+        if latest is not None:
+            expire_bars(session, name, latest - dt.timedelta(days=retain_days))
 
     return ingest_latest(
         spark, source, schema, table, bar_plans.BAR_KEY, "fetched_at", checkpoint,
