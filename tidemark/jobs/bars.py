@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
-from tidemark.operators.dedup import latest_per_key
+from tidemark.operators.dedup import latest_values
 from tidemark.plans import bars, inference
 from tidemark.sources import market
 from tidemark.sources.tables import read_table
@@ -99,12 +99,8 @@ def load_bars(spark: SparkSession, table: str, fetched: DataFrame) -> tables.Loa
     """
     ensure_bars_table(spark, table)
     cleaned = bars.clean_bars(fetched)
-    latest = latest_per_key(
-        cleaned.select(*bars.BAR_KEY, "open", "close", "volume", "fetched_at"),
-        bars.BAR_KEY,
-        ["fetched_at"],
-    ).drop("fetched_at")
-    return tables.upsert(spark, table, bars.with_month(latest), bars.BAR_KEY)
+    latest = latest_values(cleaned, bars.BAR_KEY, "fetched_at", ["open", "close", "volume"])
+    return tables.upsert(spark, table, bars.with_month(latest.drop("fetched_at")), bars.BAR_KEY)
 
 
 def daily_bars_load(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +148,7 @@ def lookup_or_fetch(spark: SparkSession, table: str, requests: DataFrame, provid
     )
     fetched, _ = market.fetch_bars(fetch_req, provider)
     if fetched.limit(1).count():
-        batch = latest_per_key(fetched, bars.BAR_KEY, ["fetched_at"])
+        batch = latest_values(fetched, bars.BAR_KEY, "fetched_at", ["open", "close", "volume"])
         tables.upsert(spark, table, bars.with_month(batch), bars.BAR_KEY)
     after = bars.current_bars(spark.table(table)).select("ticker", "day", "close")
     answered = misses.join(after, ["ticker", "day"], "left").withColumn(

@@ -36,3 +36,18 @@ def latest_per_key(
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeats collapsed (an aggregate over all columns)."""
     return df.dropDuplicates()
+
+
+def latest_values(
+    df: DataFrame, keys: Sequence[str], order_by: str, values: Sequence[str]
+) -> DataFrame:
+    """Per key, each value column at the row with the greatest ``order_by``.
+
+    Requires rows tied on ``order_by`` within a key to be equal. Each column
+    is its own ``max_by``; when the value columns are fixed-width (numbers,
+    dates, timestamps) the buffers are too, so Spark plans a hash aggregate
+    (map-side combined, no sort) instead of the sort-based one that a struct
+    of values needs. ``order_by`` itself is kept as its maximum.
+    """
+    aggs = [F.max_by(v, order_by).alias(v) for v in values] + [F.max(order_by).alias(order_by)]
+    return df.groupBy(*keys).agg(*aggs)

@@ -66,27 +66,16 @@ def clean_bars(fetched: DataFrame) -> DataFrame:
 def current_bars(fetched: DataFrame) -> DataFrame:
     """One row per (ticker, day): the latest fetch, NaN prices as null.
 
-    Ties on ``fetched_at`` go to the greatest date text (such rows are equal).
-
-    Exact repeats are collapsed first by a hash aggregate, which combines them
-    map-side, so a row fetched many times costs one row per map task. The
-    remaining versions are ordered per ticker by (day, newest fetch first) and
-    the first of each day is kept; the indicator windows reuse that
-    partitioning and ordering, so the whole analysis has one sort.
+    Rows tied on ``fetched_at`` within a day are equal, so each price column is
+    the value at the latest ``fetched_at`` (``max_by``). Those aggregates keep
+    fixed-width buffers, so this is a hash aggregate combined map-side: a
+    ticker or a day fetched millions of times moves at most one row per map
+    task through the shuffle, and what follows holds one row per ticker and
+    trading day.
     """
-    versions = (
-        clean_bars(fetched)
-        .select("ticker", day_of("date").alias("day"), "date", "open", "close", "volume", "fetched_at")
-        .dropDuplicates()
-    )
-    order = Window.partitionBy(*SERIES).orderBy(
-        F.col("day"), F.col("fetched_at").desc(), F.col("date").desc()
-    )
-    previous_day = F.lag("day").over(order)
-    newest = versions.withColumn(
-        "_newest", previous_day.isNull() | (previous_day != F.col("day"))
-    )
-    return newest.filter("_newest").select("ticker", "day", "open", "close", "volume")
+    rows = clean_bars(fetched).withColumn("day", day_of("date"))
+    newest = {c: F.max_by(c, "fetched_at").alias(c) for c in ("open", "close", "volume")}
+    return rows.groupBy("ticker", "day").agg(*newest.values())
 
 
 def analyze_bars(current: DataFrame) -> DataFrame:
