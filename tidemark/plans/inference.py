@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 )
 
 from tidemark.functions import fixed_decimals
+from tidemark.session import ship_library
 
 ModelFactory = Callable[[], Callable]
 
@@ -174,6 +175,7 @@ def _map_model(
                 batch["error"] = errs
             yield batch[[f.name for f in schema.fields]]
 
+    ship_library(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 

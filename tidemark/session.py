@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import io
+import os
 import tempfile
 import uuid
+import zipfile
+from types import ModuleType
 
+import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
 
@@ -69,3 +74,48 @@ def cluster_conf(total_cores: int) -> dict[str, str]:
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
     }
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: ModuleType) -> None:
+    """Makes a package importable in Python workers, once per Spark context.
+
+    Functions that run in Python workers (``mapInPandas``, models) are pickled
+    by reference to their module, so workers must be able to import the
+    package. When it is not installed on the executors, this zips its ``.py``
+    files into the shared folder and adds the archive with ``addPyFile``, which
+    puts it on every worker's path.
+    """
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    key = (spark.sparkContext.applicationId, root)
+    if key in _SHIPPED:
+        return
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(root):
+            dirs[:] = sorted(d for d in dirs if d not in ("__pycache__", "tests"))
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = f"{run_dir(spark, 'py')}/{package.__name__.split('.')[0]}.zip"
+    if target.startswith("file:"):
+        fs, path = pafs.LocalFileSystem(), "/" + target[len("file:"):].lstrip("/")
+    elif "://" in target:
+        fs, path = pafs.FileSystem.from_uri(target)
+    else:
+        fs, path = pafs.LocalFileSystem(), target
+    fs.create_dir(os.path.dirname(path), recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Makes this library importable in Python workers (see ``ship_package``)."""
+    import tidemark
+
+    ship_package(spark, tidemark)

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import ship_library
+
 ROWS_SCHEMA = "archive string, seed string, line long, fields array<string>"
 
 
@@ -75,6 +77,7 @@ def read_zipped_csv(spark: SparkSession, archives: Sequence[str] | str) -> DataF
     name (across all archives too) fail the job.
     """
     paths = [archives] if isinstance(archives, str) else list(archives)
+    ship_library(spark)
     files = spark.read.format("binaryFile").load(paths)
     return files.mapInPandas(_explode_archives, ROWS_SCHEMA)
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import day_of, nan_to_null
 from tidemark.operators.tables import stage
+from tidemark.session import ship_library
 
 FETCH_SCHEMA = (
     "ticker string, date string, open double, close double, volume bigint, "
@@ -88,6 +89,7 @@ class PandasBarProvider:
                         )
                     yield out
 
+        ship_library(requests.sparkSession)
         spread = requests.repartition(self.partitions) if self.partitions else requests
         return spread.mapInPandas(run, FETCH_SCHEMA)
 
