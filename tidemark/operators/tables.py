@@ -211,18 +211,21 @@ def partition_filter(parts: Sequence[str], values: list) -> Column:
     return cond
 
 
-def _touched(spark: SparkSession, name: str, keys_df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _touched(
+    spark: SparkSession, name: str, keys_df: DataFrame, values: list | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The target restricted to partitions that ``keys_df`` names, if partitioned.
 
     The partition values are collected (one row per partition a change
     touches, not per data row) and applied as a literal filter, so the scan
-    reads only those partitions.
+    reads only those partitions. ``values`` may be given when already known.
     """
     target = spark.table(name)
     parts = partition_columns(spark, name)
     if not parts:
         return target, None
-    values = keys_df.select(*parts).distinct().collect()
+    if values is None:
+        values = keys_df.select(*parts).distinct().collect()
     touched = spark.createDataFrame(values, keys_df.select(*parts).schema)
     return target.filter(partition_filter(parts, values)), touched
 
@@ -266,20 +269,28 @@ def load_stats(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Load
     )
 
 
-def check_batch_keys(batch: DataFrame, keys: Sequence[str]) -> None:
-    """One aggregate job: fail on a null key or on two different rows for one key."""
+def check_batch_keys(batch: DataFrame, keys: Sequence[str], parts: Sequence[str] = ()) -> list:
+    """One aggregate job: fail on a null key or on two different rows for one key.
+
+    Also returns the distinct values of the partition columns ``parts`` (which
+    follow from the key), so the same job names the partitions the batch touches.
+    """
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    per_key = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    group = list(keys) + [p for p in parts if p not in keys]
+    per_key = batch.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    touched = F.collect_set(F.struct(*[F.col(p) for p in parts])) if parts else F.array()
     found = per_key.agg(
         F.coalesce(F.max("_n"), F.lit(0)).alias("most"),
         F.count_if(any_null).alias("null_keys"),
+        touched.alias("parts"),
     ).first()
     if found["null_keys"]:
         raise ValueError(f"batch has null values in key columns {list(keys)}")
     if found["most"] > 1:
         raise ValueError(f"batch holds different rows for one key of {list(keys)}")
+    return list(found["parts"]) if parts else []
 
 
 def upsert(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str]) -> LoadStats:
@@ -292,8 +303,9 @@ def upsert(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str]
     keys = _check_keys(keys)
     cols = spark.table(name).columns
     batch = stage(batch.select(*cols).dropDuplicates(), "upsert-batch")
-    check_batch_keys(batch, keys)
-    target, touched = _touched(spark, name, batch)
+    parts = partition_columns(spark, name)
+    values = check_batch_keys(batch, keys, parts)
+    target, touched = _touched(spark, name, batch, values if parts else None)
     stats = load_stats(target, batch, keys)
     if stats.updated == 0:
         # Nothing to replace: append the new keys only (the unchanged rows are
