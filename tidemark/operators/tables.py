@@ -8,10 +8,15 @@ back to the table), and then swapped in with ``INSERT OVERWRITE``.
 
 * Unpartitioned tables are rewritten whole.
 * Partitioned tables are rewritten partition by partition: only partitions that
-  the batch or predicate touches are read (dynamic partition pruning on the
-  semi join) and overwritten (dynamic partition overwrite); partitions that end
-  up empty are dropped. The partition column must follow from the key, so a
-  batch's keys name its partitions.
+  the batch or predicate touches are read (their values, one row per
+  partition, become a literal filter that prunes the scan) and overwritten
+  (dynamic partition overwrite); partitions that end up empty are dropped. The
+  partition column must follow from the key, so a batch's keys name its
+  partitions. Tables without a natural partition can use a hash bucket of the
+  key (``functions.key_bucket``).
+* An upsert that updates no stored row only appends its new keys.
+* Whole partitions can be dropped from the catalog without reading them
+  (``drop_partitions``), as a retention trim does for expired months.
 
 One writer per table is assumed; a swap is not atomic across partitions.
 """
