@@ -17,8 +17,6 @@ from tidemark.plans import warehouse as wh
 from tidemark.sources.tables import read_table
 
 INCREMENTAL_SPLIT = dt.datetime(2018, 1, 1)
-DATE_SPINE_START = dt.date(2016, 1, 1)
-DATE_SPINE_END = dt.date(2018, 12, 31)
 
 
 class Models:
@@ -82,7 +80,7 @@ class Models:
         return wh.dim_geography(self.stg_geolocation)
 
     def _build_dim_date(self):
-        return wh.dim_date(wh.date_spine(self.spark, DATE_SPINE_START, DATE_SPINE_END))
+        return wh.dim_date(wh.order_date_spine(self.stg_orders))
 
     def _build_fact_order_items(self):
         fact = wh.fact_order_items(
@@ -735,11 +733,14 @@ WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
 )
 WAREHOUSE_BUILD_SQL = f"SELECT test, model, column_name, failures, failures = 0 AS passed FROM ({WAREHOUSE_BUILD_SQL})"
 
-DIM_DATE_SQL = f"""
+DIM_DATE_SQL = """
+WITH b AS (SELECT date_trunc('year', min(CAST(order_purchase_timestamp AS DATE))) AS s,
+                  date_trunc('year', max(order_estimated_delivery_date)) + INTERVAL 1 YEAR AS e
+           FROM shop_orders)
 SELECT CAST(d AS DATE) AS date_day, year(d) AS year, quarter(d) AS quarter, month(d) AS month,
        day(d) AS day, strftime(d, '%Y-%m') AS year_month, strftime(d, '%W') AS week_of_year,
        dayofweek(d) IN (0, 6) AS is_weekend
-FROM range(DATE '{DATE_SPINE_START}', DATE '{DATE_SPINE_END}', INTERVAL 1 DAY) t(d)
+FROM b, range(b.s, b.e, INTERVAL 1 DAY) t(d)
 """
 
 

@@ -265,6 +265,21 @@ def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
+def order_date_spine(orders: DataFrame) -> DataFrame:
+    """One row per day of the years the orders cover.
+
+    From January 1 of the earliest purchase's year up to, not including,
+    January 1 after the latest estimated delivery. The bounds are one
+    aggregate and the days are generated from them inside Spark.
+    """
+    bounds = orders.agg(
+        F.trunc(F.min(F.to_date("order_purchase_ts")), "year").alias("start"),
+        F.add_months(F.trunc(F.max("order_estimated_delivery_date"), "year"), 12).alias("end"),
+    )
+    days = F.sequence(F.col("start"), F.date_sub(F.col("end"), 1))
+    return bounds.filter(F.col("start").isNotNull()).select(F.explode(days).alias("date_day"))
+
+
 def dim_date(spine: DataFrame) -> DataFrame:
     d = F.col("date_day")
     return spine.select(
