@@ -117,3 +117,22 @@ def test_review_nps_counts_null_scores_in_reviews_only(spark):
     )
     r = wh.review_nps(reviews).first()
     assert (r["reviews"], r["promoters"], r["detractors"], r["nps"]) == (4, 1, 1, 0.0)
+
+
+def test_zip_in_two_cities(spark):
+    geo = spark.createDataFrame(
+        [("01037", "Rio", "RJ", 1.0, 10.0), ("01037", "rio ", "RJ", 3.0, 30.0), ("01037", "Rio", "RJ", 1.0, 10.0),
+         ("02000", "Sao", "SP", 5.0, 50.0)],
+        "geolocation_zip_code_prefix string, geolocation_city string, geolocation_state string, "
+        "geolocation_lat double, geolocation_lng double",
+    )
+    staged = wh.stg_geolocation(geo)
+    customers = spark.createDataFrame(
+        [("c1", "u1", 1037, "Rio", "RJ"), ("c2", "u2", 9999, "X", "XX"), ("c3", "u3", None, "Y", "YY")],
+        "customer_id string, customer_unique_id string, customer_zip_prefix int, customer_city string, customer_state string",
+    )
+    got = {r["customer_id"]: (r["lat"], r["lng"]) for r in wh.dim_customers(customers, staged).collect()}
+    assert got["c1"] == (pytest.approx(5 / 3), pytest.approx(50 / 3))
+    assert got["c2"] == (None, None) and got["c3"] == (None, None)
+    places = sorted((r["zip_prefix"], r["city"]) for r in wh.dim_geography(staged).collect())
+    assert places == [(1037, "Rio"), (1037, "rio "), (2000, "Sao")]
