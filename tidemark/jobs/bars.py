@@ -331,3 +331,28 @@ SELECT * FROM (VALUES (1, 'ticker', 'string'), (2, 'date', 'string'), (3, 'open'
                       (4, 'close', 'double'), (5, 'volume', 'bigint'))
   AS t(position, column_name, data_type)
 """
+
+
+def bar_fetch_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: raw rows, repeats, corrected days, missing closes and volumes, timed dates."""
+    return bars.fetch_quality(_bars(spark, root))
+
+
+BAR_FETCH_QUALITY_SQL = """
+WITH r AS (SELECT ticker, date, CAST(substr(date, 1, 10) AS DATE) AS day,
+                  CASE WHEN isfinite(open) OR isinf(open) THEN open END AS open,
+                  CASE WHEN isfinite(close) OR isinf(close) THEN close END AS close,
+                  volume, fetched_at FROM price_bars),
+d AS (SELECT ticker, day, count(*) AS n,
+             count(DISTINCT (date, open, close, volume, fetched_at)) AS distinct_rows,
+             count(DISTINCT fetched_at) AS fetches,
+             count(*) FILTER (WHERE length(date) > 10) AS timed,
+             arg_max_null(close, fetched_at) AS close, arg_max_null(volume, fetched_at) AS volume
+      FROM r GROUP BY ticker, day)
+SELECT ticker, CAST(sum(n) AS BIGINT) AS raw_rows, CAST(sum(n - distinct_rows) AS BIGINT) AS repeated_rows,
+       count(*) AS days, count(*) FILTER (WHERE fetches > 1) AS corrected_days,
+       count(*) FILTER (WHERE close IS NULL) AS missing_close_days,
+       count(*) FILTER (WHERE volume IS NULL) AS missing_volume_days,
+       CAST(sum(timed) AS BIGINT) AS timed_dates
+FROM d GROUP BY ticker
+"""

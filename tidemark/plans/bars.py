@@ -254,3 +254,33 @@ def bars_to_long(wide: DataFrame, tickers: list[str], date_col: str = "date") ->
     return long.filter(present).select(
         "ticker", "date", "open", "close", F.col("volume").cast("long").alias("volume")
     )
+
+
+def fetch_quality(fetched: DataFrame) -> DataFrame:
+    """Per ticker: how clean its fetched bars are.
+
+    raw_rows, repeated_rows (exact copies beyond the first), days,
+    corrected_days (days fetched at more than one time), missing_close_days and
+    missing_volume_days (in the current bar), timed_dates (date texts with a
+    time of day). Two aggregates: per (ticker, day), bounded by one day's
+    fetches, then per ticker; both combine map-side.
+    """
+    rows = clean_bars(fetched).withColumn("day", day_of("date"))
+    copy = F.struct("date", "open", "close", "volume", "fetched_at")
+    per_day = rows.groupBy("ticker", "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.size(F.collect_set(copy)).alias("distinct_rows"),
+        F.count_distinct("fetched_at").alias("fetches"),
+        F.count_if(F.length("date") > 10).alias("timed"),
+        F.max_by("close", "fetched_at").alias("close"),
+        F.max_by("volume", "fetched_at").alias("volume"),
+    )
+    return per_day.groupBy("ticker").agg(
+        F.sum("n").cast("long").alias("raw_rows"),
+        F.sum(F.col("n") - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("fetches") > 1).alias("corrected_days"),
+        F.count_if(F.col("close").isNull()).alias("missing_close_days"),
+        F.count_if(F.col("volume").isNull()).alias("missing_volume_days"),
+        F.sum("timed").cast("long").alias("timed_dates"),
+    )
