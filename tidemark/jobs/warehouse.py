@@ -6,7 +6,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import digits_to_int, ntz
@@ -775,3 +775,26 @@ SELECT strftime(order_purchase_ts, '%Y-%m') AS year_month, count(*) AS orders,
        avg(CAST(order_delivered_customer_ts AS DATE) - CAST(order_purchase_ts AS DATE)) AS mean_days_to_delivery
 FROM ({STG_ORDERS_SQL}) GROUP BY 1
 """
+
+
+def customer_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Per extract time: customers seen for the first time and customers who moved."""
+    history = Models(spark, root).customer_snapshot
+    first = F.row_number().over(Window.partitionBy("customer_id").orderBy("valid_from")) == 1
+    return (
+        history.withColumn("_first", first)
+        .groupBy(F.col("valid_from").alias("extracted_at"))
+        .agg(
+            F.count_if(F.col("_first")).alias("new_customers"),
+            F.count_if(~F.col("_first")).alias("moved_customers"),
+        )
+    )
+
+
+CUSTOMER_MOVES_SQL = f"""
+SELECT valid_from AS extracted_at, count(*) FILTER (WHERE rn = 1) AS new_customers,
+       count(*) FILTER (WHERE rn > 1) AS moved_customers
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY valid_from) AS rn
+      FROM ({CUSTOMER_SNAPSHOT_SQL}))
+GROUP BY valid_from
+"""
