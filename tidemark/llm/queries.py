@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.host_rules import judge_hosts, measure_texts
 from tidemark.llm.language import identify_language, learn_prototypes
 from tidemark.llm.mixing import mix_sources
+from tidemark.llm.near_dedup import near_duplicates
 from tidemark.llm.packing import pack, token_pieces
 from tidemark.llm.staging import stage
 from tidemark.llm.token_files import read_token_files, write_token_files
@@ -109,3 +110,8 @@ def language_labels(spark: SparkSession, root: str) -> DataFrame:
     )
     prototypes = learn_prototypes(docs.where(~F.col("held_out")))
     return identify_language(docs.select("doc_id", "held_out", "text"), prototypes).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document on shingles of two words."""
+    return near_duplicates(documents(spark, root), shingle_words=2, similarity=0.8).withColumnRenamed("id", "doc_id")
