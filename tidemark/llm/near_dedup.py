@@ -9,11 +9,12 @@ least ``MATCHES`` of them, so values that only one node has are skipped, a node
 it is enough to post a node under its rarest values, all but ``MATCHES`` - 1 of them. Common values, such
 as those of a passage that many documents quote, are thus skipped as well.
 
-A list of nodes under one value is not expanded into pairs. One node, the hub, is compared with the
-others: first by counting the coordinates in which they agree, then on the full shingle sets of the
-texts. A list is finished when what is left of it lies in one group. Otherwise its next hubs come from
-outside its largest group. So every pair that shares a list is compared or connected otherwise, and a list of near copies takes
-one comparison per document.
+A list of nodes under one value is not expanded into pairs. Its hub, the node with the most common values, is compared with
+the others: first by counting the coordinates in which they agree, then on the full shingle
+sets of the texts. For most lists this leaves one group, and they are finished. Families of edited copies can leave
+nodes that are too far from the hub but close to each other. The nodes of such a hub's lists are compared
+exactly, in blocks of bounded size, by a matrix product of their shingle sets. Of the links in a
+block, only as many are returned as connect it.
 
 With similarity 0.8, a pair agrees in fewer than 26 of 48 coordinates once in about 50,000 cases.
 """
@@ -36,7 +37,8 @@ COORDINATES = 48
 MATCHES = 26
 
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, (COORDINATES, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_WIDEST_ROUND = 8
+_BLOCK = 1024
+_COLUMNS = 4096
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -84,15 +86,13 @@ def _post(nodes: DataFrame) -> DataFrame:
     shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     return (
         values.join(shared, "value").groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "value")))["value"].alias("values"))
+        .agg(F.sort_array(F.collect_list(F.struct("n", "value")))["value"].alias("values"), F.sum("n").alias("weight"))
         .where(F.size("values") >= MATCHES)
     )
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
-    percent = round(100 * similarity)
-
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -108,6 +108,63 @@ def _similar(pairs: DataFrame, texts: DataFrame, width: int, similarity: float)
     )
 
 
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every left with every right set."""
+    out = np.zeros((len(left), len(right)), np.float32)
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    for at in range(0, len(shared), _COLUMNS):
+        columns = shared[at: at + _COLUMNS]
+        sides = []
+        for sets in (left, right):
+            cells = np.zeros((len(sets), len(columns)), np.float32)
+            for row, own in zip(cells, sets):
+                row[np.flatnonzero(np.isin(columns, own, assume_unique=True))] = 1
+            sides.append(cells)
+        out += sides[0] @ sides[1].T
+    return out
+
+
+def connect_block(nodes: list, sets: list[np.ndarray], left: np.ndarray, percent: int) -> list[tuple]:
+    """Links that connect what similar pairs between the left nodes and the others, or all if none is other, connect."""
+    rows, others = np.flatnonzero(left), np.flatnonzero(~left)
+    columns = others if len(others) else rows
+    if not len(rows):
+        return []
+    both = _common([sets[k] for k in rows], [sets[k] for k in columns])
+    sizes = np.array([len(x) for x in sets])
+    similar = 100 * both >= percent * (sizes[rows][:, None] + sizes[columns] - both)
+    least = np.arange(len(nodes))
+    while True:
+        before = least.copy()
+        least[rows] = np.minimum(least[rows], np.where(similar, least[columns], len(nodes)).min(axis=1))
+        least[columns] = np.minimum(least[columns], np.where(similar, least[rows][:, None], len(nodes)).min(axis=0))
+        if (least == before).all():
+            return [(nodes[k], nodes[m]) for k, m in enumerate(least) if k != m]
+
+
+def _compare_families(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links among the nodes of each ``hub``, from exact comparison in blocks of about ``_BLOCK`` nodes."""
+    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = (
+        members.join(blocks, "hub").withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("hub", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own")
+        .join(texts, "node").select("hub", "i", "j", "own", "node", "text")
+    )
+    kind = members.schema["node"].dataType.simpleString()
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        sets = list(_shingle_sets(block["text"].combine_chunks(), width))
+        left = block["own"].to_numpy() == block["i"].to_numpy()
+        links = connect_block(block["node"].to_pylist(), sets, left, percent)
+        kept = block["node"].type
+        return pa.table({"a": pa.array([a for a, _ in links], kept), "b": pa.array([b for _, b in links], kept)})
+
+    return dealt.groupBy("hub", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
@@ -121,6 +178,7 @@ def near_duplicates(
     """
     if similarity < 0.8:
         raise ValueError("the match threshold is set for similarities of 0.8 or more")
+    percent = round(100 * similarity)
     signed = stage(shingle_signatures(docs, shingle_words, id_col, text_col), "signatures")
     nodes = stage(
         signed.where("n_shingles > 0 and id is not null").groupBy("key_a", "key_b")
@@ -133,47 +191,28 @@ def near_duplicates(
         .join(posted.select("node"), "node").groupBy("node").agg(F.max("text").alias("text")),
         "suspect-texts",
     )
-    lists = posted.select("node", F.explode(F.slice("values", 1, F.size("values") - (MATCHES - 1))).alias("value"))
-    lists = lists.withColumn("group", F.col("node"))
-    links, width = None, 1
-    while True:
-        # Lists whose nodes are in one group have nothing left to find.
-        groups = lists.groupBy("value", "group").agg(F.count("*").alias("n"))
-        largest = (
-            groups.groupBy("value").agg(F.count("*").alias("groups"), F.max(F.struct("n", "group"))["group"].alias("largest"))
-            .where("groups > 1").drop("groups")
-        )
-        lists = stage(lists.join(largest, "value"), "lists")
-        if lists.isEmpty():
-            break
-        outside = lists.where(F.col("group") != F.col("largest"))
-        picks = [F.min("node")] + [F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(1, width)]
-        hubs = outside.groupBy("value").agg(F.array_distinct(F.array(*picks)).alias("hubs"))
-        met = lists.join(hubs, "value")
-        pairs = (
-            met.select("node", "group", F.explode("hubs").alias("hub")).where("node <> hub")
-            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        )
-        values = posted.select("node", "values")
-        agreeing = (
-            pairs.join(values.toDF("a", "values_a"), "a").join(values.toDF("b", "values_b"), "b")
-            .where(F.size(F.array_intersect("values_a", "values_b")) >= MATCHES).select("a", "b")
-        )
-        found = stage(_similar(stage(agreeing, "pairs"), texts, shingle_words, similarity), "similar")
-        links = found if links is None else links.union(found)
-        grouped = connected_components(links)
-        lists = (
-            met.where(~F.array_contains("hubs", F.col("node"))).select("node", "value")
-            .join(grouped, "node", "left").select("node", "value", F.coalesce("component", "node").alias("group"))
-        )
-        width = min(2 * width, _WIDEST_ROUND)
-
-    labels = nodes.select("key_a", "key_b", F.col("node").alias("component_id"))
-    if links is not None:
-        labels = (
-            nodes.select("key_a", "key_b", "node").join(grouped, "node", "left")
-            .select("key_a", "key_b", F.coalesce("component", "node").alias("component_id"))
-        )
+    prefix = F.slice("values", 1, F.size("values") - (MATCHES - 1))
+    lists = posted.select("node", "weight", F.explode(prefix).alias("value"))
+    hubs = lists.groupBy("value").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
+    met = stage(lists.join(hubs, "value").select("value", "hub", "node"), "lists")
+    values = posted.select("node", "values")
+    agreeing = (
+        met.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+        .join(values.toDF("a", "values_a"), "a").join(values.toDF("b", "values_b"), "b")
+        .where(F.size(F.array_intersect("values_a", "values_b")) >= MATCHES).select("a", "b")
+    )
+    links = stage(_similar(stage(agreeing, "pairs"), texts, shingle_words, percent), "similar")
+
+    grouped = met.join(connected_components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    open_lists = grouped.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    members = stage(grouped.join(open_lists, "value").select("hub", "node").distinct(), "families")
+    more = stage(_compare_families(members, texts, shingle_words, percent), "similar")
+    components = connected_components(links.union(more))
+
+    labels = (
+        nodes.select("key_a", "key_b", "node").join(components, "node", "left")
+        .select("key_a", "key_b", F.coalesce("component", "node").alias("component_id"))
+    )
     return (
         signed.drop("signature").join(labels, ["key_a", "key_b"], "left")
         .withColumn("component_id", F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component_id")).otherwise(F.col("id")))

@@ -17,6 +17,7 @@ from tidemark.llm.language import identify_language, learn_prototypes
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_dedup import near_duplicates
 from tidemark.llm.packing import pack, token_pieces
+from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.staging import stage
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.url_rules import UrlRule, judge_urls
@@ -115,3 +116,12 @@ def language_labels(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document on shingles of two words."""
     return near_duplicates(documents(spark, root), shingle_words=2, similarity=0.8).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document goes when all repeated passages of 200 bytes are removed."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return remove_repeats(documents(spark, root)).select(
+        F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.col("digest").alias("kept_sha256"),
+    )
