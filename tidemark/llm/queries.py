@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.fingerprints import as_text, fingerprint, next_in_order, resemblance
 from tidemark.llm.host_rules import judge_hosts, measure_texts
 from tidemark.llm.language import identify_language, learn_prototypes
+from tidemark.llm.licenses import find_licenses
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_dedup import near_duplicates
 from tidemark.llm.packing import pack, token_pieces
@@ -25,6 +27,16 @@ from tidemark.session import run_dir
 
 SEQUENCE_TOKENS = 2048
 
+# Short notices under which texts and code are commonly published.
+LICENSE_NOTICES = {
+    "apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "cc-by-4.0": "Licensed under CC BY 4.0.",
+    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
+    "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0.",
+    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "mit": "Released under the MIT License.",
+}
+
 URL_RULES = [
     UrlRule("allow", "org", "/"),
     UrlRule("block", "example.org", "/es/"),
@@ -125,3 +137,27 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.col("digest").alias("kept_sha256"),
     )
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The license notices that documents contain."""
+    return find_licenses(documents(spark, root), LICENSE_NOTICES).withColumnRenamed("id", "doc_id")
+
+
+def fingerprint_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of the document with its last quarter replaced by the start of the next one."""
+    def compare(rows: DataFrame) -> DataFrame:
+        quarter = F.floor(F.col("n_chars") / 4).cast("int")
+        start = F.substring(F.col("text"), F.lit(1), (F.col("n_chars") - quarter).cast("int"))
+        edited = F.concat(start, F.substring(F.col("next_text"), F.lit(1), quarter))
+        return rows.withColumn("edited", F.coalesce(edited, F.lit(""))).select(
+            "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("text")).alias("own"),
+            fingerprint(F.col("edited")).alias("changed"), "part", "lent", "_tie")
+
+    rows = documents(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumn("n_chars", F.length("text").cast("long"))
+    found = next_in_order(rows, {"text": "next_text"}, "doc_id", compare, {"own": "following"})
+    return found.select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),
+        resemblance(F.col("own"), F.col("changed")).alias("near_edited"), resemblance(F.col("own"), F.col("following")).alias("near_next"),
+    )
