@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
-from collections import Counter
 
 import pytest
 
+from table_rows import data_root
 from tidemark.session import local_session
 
 
-def data_root() -> str:
-    """The folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     # Python workers import test-defined models by module name.
@@ -37,29 +29,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def norm(v):
-    if v is None:
-        return None
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 6) + 0.0
-    if isinstance(v, decimal.Decimal):
-        return v.quantize(decimal.Decimal("0.001"))
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(norm(x) for x in v.values())
-    return v
-
-
-def rows_of(df) -> Counter:
-    return Counter(tuple(norm(x) for x in r) for r in df.collect())
-
-
-def duck_rows(con, sql: str) -> Counter:
-    return Counter(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())
