@@ -12,7 +12,7 @@ as those of a passage that many documents quote, are thus skipped as well.
 A list of nodes under one value is not expanded into pairs. Its hub, the node with the most common values, is compared with
 the others: first by counting the coordinates in which they agree, then on the full shingle
 sets of the texts. For most lists this leaves one group, and they are finished. Families of edited copies can leave
-nodes that are too far from the hub but close to each other. The nodes of such a hub's lists are compared
+nodes that are too far from the hub but close to each other. The nodes of such lists are compared
 exactly, in blocks of bounded size, by a matrix product of their shingle sets. Of the links in a
 block, only as many are returned as connect it.
 
@@ -37,7 +37,7 @@ COORDINATES = 48
 MATCHES = 26
 
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, (COORDINATES, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BLOCK = 1024
+_BLOCK = 2048
 _COLUMNS = 4096
 
 
@@ -205,7 +205,9 @@ def near_duplicates(
 
     grouped = met.join(connected_components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
     open_lists = grouped.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    members = stage(grouped.join(open_lists, "value").select("hub", "node").distinct(), "families")
+    left_over = grouped.join(open_lists, "value").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    # Hubs with nodes in common form one family, so each node is sent once.
+    members = stage(connected_components(left_over).withColumnRenamed("component", "hub"), "families")
     more = stage(_compare_families(members, texts, shingle_words, percent), "similar")
     components = connected_components(links.union(more))
 
