@@ -12,16 +12,16 @@ as those of a passage that many documents quote, are thus skipped as well.
 A list of nodes under one value is not expanded into pairs. Its hub, the node with the most common values, is compared with
 the others: first by counting the coordinates in which they agree, then on the full shingle
 sets of the texts. For most lists this leaves one group, and they are finished. Families of edited copies can leave
-nodes that are too far from the hub but close to each other. The nodes of such lists are compared
-exactly, in blocks of bounded size, by a matrix product of their shingle sets. Of the links in a
-block, only as many are returned as connect it.
+nodes that are too far from the hub but close to each other. In such lists, the coordinates in which the other nodes
+agree are counted by a matrix product, in blocks of bounded size. Nodes that matches connect form a family, whose
+shingle sets are compared exactly in the same way. Of the links in a block, only as many are returned as connect it.
 
 With similarity 0.8, a pair agrees in fewer than 26 of 48 coordinates once in about 50,000 cases.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,9 @@ _SEEDS = np.random.default_rng(5).integers(1, 2**63, (COORDINATES, 2), dtype=np.
 _BLOCK = 2048
 _COLUMNS = 4096
 
+# Tells from the sizes of an intersection and of both sets whether they count as alike.
+Alike = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, A to Z lower-cased."""
@@ -110,29 +113,34 @@ def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
 def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """The size of the intersection of every left with every right set."""
-    out = np.zeros((len(left), len(right)), np.float32)
     shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
-    for at in range(0, len(shared), _COLUMNS):
-        columns = shared[at: at + _COLUMNS]
-        sides = []
-        for sets in (left, right):
-            cells = np.zeros((len(sets), len(columns)), np.float32)
-            for row, own in zip(cells, sets):
-                row[np.flatnonzero(np.isin(columns, own, assume_unique=True))] = 1
-            sides.append(cells)
-        out += sides[0] @ sides[1].T
+    sides = []
+    for sets in (left, right):
+        values, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        at = np.searchsorted(shared, values)
+        found = np.flatnonzero(at < len(shared))
+        found = found[shared[at[found]] == values[found]]
+        found = found[np.argsort(at[found])]
+        sides.append((len(sets), rows[found], at[found]))
+    out = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, len(shared), _COLUMNS):
+        cells = []
+        for height, rows, at in sides:
+            a, b = np.searchsorted(at, [first, first + _COLUMNS])
+            cells.append(np.zeros((height, min(_COLUMNS, len(shared) - first)), np.float32))
+            cells[-1][rows[a:b], at[a:b] - first] = 1
+        out += cells[0] @ cells[1].T
     return out
 
 
-def connect_block(nodes: list, sets: list[np.ndarray], left: np.ndarray, percent: int) -> list[tuple]:
-    """Links that connect what similar pairs between the left nodes and the others, or all if none is other, connect."""
+def connect_block(nodes: list, sets: list[np.ndarray], left: np.ndarray, alike: Alike) -> list[tuple]:
+    """Links that connect what alike pairs between the left nodes and the others, or all if none is other, connect."""
     rows, others = np.flatnonzero(left), np.flatnonzero(~left)
     columns = others if len(others) else rows
     if not len(rows):
         return []
-    both = _common([sets[k] for k in rows], [sets[k] for k in columns])
     sizes = np.array([len(x) for x in sets])
-    similar = 100 * both >= percent * (sizes[rows][:, None] + sizes[columns] - both)
+    similar = alike(_common([sets[k] for k in rows], [sets[k] for k in columns]), sizes[rows][:, None], sizes[columns])
     least = np.arange(len(nodes))
     while True:
         before = least.copy()
@@ -142,27 +150,34 @@ def connect_block(nodes: list, sets: list[np.ndarray], left: np.ndarray, percent
             return [(nodes[k], nodes[m]) for k, m in enumerate(least) if k != m]
 
 
-def _compare_families(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links among the nodes of each ``hub``, from exact comparison in blocks of about ``_BLOCK`` nodes."""
-    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+def _connect_groups(members: DataFrame, contents: DataFrame, sets_of: Callable[[pa.Array], list[np.ndarray]], alike: Alike) -> DataFrame:
+    """Links among the nodes of each ``group``, from comparing their sets in blocks of about ``_BLOCK`` nodes.
+
+    ``contents`` has a ``content`` for each node, of which ``sets_of`` makes its set.
+    """
+    blocks = members.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (
-        members.join(blocks, "hub").withColumn("own", own)
+        members.join(blocks, "group").withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("hub", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own")
-        .join(texts, "node").select("hub", "i", "j", "own", "node", "text")
+        .select("group", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own")
+        .join(contents, "node").select("group", "i", "j", "own", "node", "content")
     )
     kind = members.schema["node"].dataType.simpleString()
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
-        sets = list(_shingle_sets(block["text"].combine_chunks(), width))
         left = block["own"].to_numpy() == block["i"].to_numpy()
-        links = connect_block(block["node"].to_pylist(), sets, left, percent)
+        links = connect_block(block["node"].to_pylist(), sets_of(block["content"].combine_chunks()), left, alike)
         kept = block["node"].type
         return pa.table({"a": pa.array([a for a, _ in links], kept), "b": pa.array([b for _, b in links], kept)})
 
-    return dealt.groupBy("hub", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+    return dealt.groupBy("group", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
+def _value_sets(values: pa.Array) -> list[np.ndarray]:
+    flat = values.flatten().to_numpy()
+    return [np.unique(x) for x in np.split(flat, np.cumsum(values.value_lengths().to_numpy())[:-1])]
 
 
 def near_duplicates(
@@ -203,12 +218,19 @@ def near_duplicates(
     )
     links = stage(_similar(stage(agreeing, "pairs"), texts, shingle_words, percent), "similar")
 
-    grouped = met.join(connected_components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
-    open_lists = grouped.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    left_over = grouped.join(open_lists, "value").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    # Hubs with nodes in common form one family, so each node is sent once.
-    members = stage(connected_components(left_over).withColumnRenamed("component", "hub"), "families")
-    more = stage(_compare_families(members, texts, shingle_words, percent), "similar")
+    # Hubs have been compared with all of their lists; what is left are pairs of other nodes in different groups.
+    grouped = (
+        met.where("node <> hub").join(connected_components(links), "node", "left")
+        .select("value", "node", F.coalesce("component", "node").alias("component"))
+    )
+    open_lists = grouped.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    left_over = stage(grouped.join(open_lists, "value").select(F.col("value").alias("group"), "node"), "open-lists")
+    matching = _connect_groups(
+        left_over, posted.select("node", F.col("values").alias("content")), _value_sets, lambda both, m, n: both >= MATCHES)
+    families = connected_components(matching).withColumnRenamed("component", "group")
+    more = stage(_connect_groups(
+        stage(families, "families"), texts.withColumnRenamed("text", "content"), lambda x: list(_shingle_sets(x, shingle_words)),
+        lambda both, m, n: 100 * both >= percent * (m + n - both)), "similar")
     components = connected_components(links.union(more))
 
     labels = (
