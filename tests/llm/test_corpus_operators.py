@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import fingerprints, host_rules
+from tidemark.llm import near_dedup
 from tidemark.llm.language import identify_language, learn_prototypes
 from tidemark.llm.licenses import find_licenses
 from tidemark.llm.mixing import mix_sources
@@ -189,3 +190,23 @@ def test_fingerprints_estimate_resemblance(docs, texts):
     sets = {k: {tuple(texts[k].split()[i: i + 5]) for i in range(296)} for k in (0, 10)}
     assert got[0, 10] == pytest.approx(len(sets[0] & sets[10]) / len(sets[0] | sets[10]), abs=0.15)
     assert got[60, 62] == got[0, 0] == 1 and got[0, 60] == 0
+
+
+def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
+    """Chains of edited copies are joined across blocks although their ends are unlike each other."""
+    monkeypatch.setattr(near_dedup, "_BLOCK", 4)
+    rows = []
+    for chain in range(3):
+        words = prose(200 + chain, 200)
+        for step in range(14):
+            words = words[:step * 5] + [f"new{chain}x{step}x{k}" for k in range(5)] + words[step * 5 + 5:]
+            rows.append((100 * chain + step, " ".join(words)))
+    sets = {k: set(zip(*(v.split()[n:] for n in range(5)))) for k, v in rows}
+    least = {k: k for k in sets}
+    for _ in sets:
+        for a, b in itertools.combinations(sets, 2):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                least[a] = least[b] = min(least[a], least[b])
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.component_id for r in got} == least
+    assert set(least.values()) == {0, 100, 200}
