@@ -132,3 +132,12 @@ def test_drop_partitions_and_scoped_delete(spark):
     assert parts == ["note=2024-03", "note=__HIVE_DEFAULT_PARTITION__"]
     tables.delete_where(spark, name, "v > 100")
     assert len(rows(spark, name)) == 2
+
+
+def test_merge_rejects_null_keys(spark):
+    name = f"{fresh_namespace(spark, 'merge')}.t"
+    rows = spark.createDataFrame([(None, 1), ("a", 2)], "k string, v int")
+    tables.ensure_table(spark, name, rows.schema)
+    with pytest.raises(ValueError, match="null"):
+        tables.merge(spark, name, rows, ["k"])
+    assert spark.table(name).count() == 0

@@ -189,7 +189,7 @@ def trim_retention(spark: SparkSession, table: str, days: int = RETENTION_DAYS)
     the newest month partition; an empty table is left alone. Running it again
     deletes nothing more.
     """
-    before = bars.ticker_stats(spark.table(table))
+    before = tables.stage(bars.ticker_stats(spark.table(table)), "stats-before-trim")
     latest = latest_stored_day(spark, table)
     cutoff = None if latest is None else latest - dt.timedelta(days=days)
     if cutoff is not None:

@@ -229,10 +229,14 @@ def _touched(
 def merge(spark: SparkSession, name: str, batch: DataFrame, merge_key: Sequence[str]) -> None:
     """Delete every target row whose key occurs in the batch, then insert the batch.
 
-    The key need not be unique in either side; all batch rows are inserted.
+    The key need not be unique in either side; all batch rows are inserted. A null
+    key raises before anything is written: it matches nothing, so a repeated merge
+    would insert its row again.
     """
     keys = _check_keys(merge_key)
     batch = stage(batch, "merge-batch")
+    if not batch.filter(F.greatest(F.lit(False), *[F.col(k).isNull() for k in keys])).isEmpty():
+        raise ValueError(f"batch has null values in key columns {keys}")
     target, touched = _touched(spark, name, batch)
     kept = target.join(batch.select(*keys).distinct(), keys, "left_anti")
     _swap_in(spark, name, kept.unionByName(batch), touched)

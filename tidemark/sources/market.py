@@ -98,8 +98,8 @@ class TableBarProvider:
     """A provider answering from a table of bars (ticker, date, open, close, volume, fetched_at).
 
     Used where bars already sit in storage, and as a deterministic provider in
-    tests. The request range is an equi-join on the ticker plus a range filter
-    on the day.
+    tests. Each request is expanded to its days and joined on ticker and day, so
+    no more rows are joined than there are bars to return.
     """
 
     def __init__(self, bars: DataFrame):
@@ -107,9 +107,9 @@ class TableBarProvider:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         b = self.bars.withColumn("_day", day_of("date"))
-        joined = requests.join(b, "ticker").filter(
-            (F.col("_day") >= F.col("start")) & (F.col("_day") < F.col("end"))
-        )
+        days = F.sequence("start", F.date_sub("end", 1))
+        wanted = requests.filter(F.col("start") < F.col("end")).withColumn("_day", F.explode(days))
+        joined = wanted.join(b, ["ticker", "_day"])
         return joined.select(
             "ticker", "date", "open", "close", "volume", "fetched_at",
             F.lit(None).cast("string").alias("error"),

@@ -116,7 +116,7 @@ def ingest_bars(
 
     return ingest_latest(
         spark, source, schema, table, bar_plans.BAR_KEY, "fetched_at", checkpoint,
-        prepare=prepare, after_batch=trim if retain_days else None,
+        prepare=prepare, after_batch=trim if retain_days is not None else None,
         max_files_per_trigger=max_files_per_trigger,
     )
 
