@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.jobs.common import fresh_namespace
 from tidemark.session import run_dir
-from tidemark.sources import archives, files, sinks
+from tidemark.sources import archives, catalog, files, paged_api, sinks
 
 
 def local(spark, label):
@@ -110,6 +110,47 @@ def test_write_files_round_trip(spark):
     assert sorted(con.execute('SELECT id, body FROM issues').fetchall(), key=lambda r: r[0]) == [(1, "it's\nmultiline"), (2, None)]
 
 
+def test_replace_seeds_drops_tables_of_absent_seeds(spark):
+    d = local(spark, "seedsets")
+    both, one = os.path.join(d, "both.zip"), os.path.join(d, "one.zip")
+    _zip(both, {"x.csv": "a\n1\n", "y.csv": "a\n2\n"})
+    _zip(one, {"x.csv": "a\n3\n"})
+    ns = fresh_namespace(spark, "seeds")
+    old = archives.replace_seeds(archives.read_zipped_csv(spark, [both]), d, ns)
+    spark.sql(f"CREATE TABLE {ns}.other USING csv LOCATION '{old['y']}'")
+    archives.replace_seeds(archives.read_zipped_csv(spark, [one]), d, ns)
+    assert sorted(t.name for t in spark.catalog.listTables(ns)) == ["other", "x"]
+    assert spark.read.option("header", True).csv(old["y"]).count() == 1
+
+
+def test_inventory_reports_unreadable_tables(spark):
+    d = local(spark, "broken")
+    with open(os.path.join(d, "part.parquet"), "wb") as f:
+        f.write(b"not parquet")  # a corrupt file made up for the test
+    ns = fresh_namespace(spark, "listing")
+    spark.sql(f"CREATE TABLE {ns}.bad (a INT) USING parquet LOCATION '{d}'")
+    spark.range(3).write.saveAsTable(f"{ns}.good")
+    found = catalog.catalog_inventory(spark, [ns])
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [("bad", None, None, None), ("good", 1, "id", 3)]
+    assert tuple(catalog.inventory_totals(found).first()) == (1, 2, 3)
+
+
+def test_paged_api_fetches_each_page_once(spark):
+    d = local(spark, "calls")
+
+    def transport(url):
+        with open(os.path.join(d, "calls"), "a") as f:
+            f.write(url + "\n")
+        return {"items": [{"id": 1}], "next": None}
+
+    requests = spark.createDataFrame([("issues", "i"), ("comments", "c")], "entity string, url string")
+    schema = StructType.fromDDL("id bigint")
+    read = paged_api.read_paged_api(requests, transport, {"issues": schema, "comments": schema})
+    assert [df.collect()[0]["id"] for df in read.values()] == [1, 1]
+    with open(os.path.join(d, "calls")) as f:
+        assert sorted(f.read().split()) == ["c", "i"]
+
+
 def test_replace_seeds_points_tables_at_the_new_set(spark):
     d = local(spark, "seedsets")
     first, second = os.path.join(d, "1.zip"), os.path.join(d, "2.zip")

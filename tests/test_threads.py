@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tidemark.jobs import threads as jobs
+from tidemark.jobs.common import fresh_namespace
 from tidemark.plans import threads as th
 
 ISSUE_SCHEMA = "id bigint, number bigint, url string, body string, user struct<login:string,id:bigint>, updated_at timestamp_ntz"
@@ -56,3 +58,23 @@ def test_project_fields_fills_missing_with_null(spark):
     c = spark.createDataFrame([(1, "u", "b", ("x", 1))], "id bigint, issue_url string, body string, user struct<login:string,id:bigint>")
     r = th.project_fields(c, th.KEEP_FIELDS, "comments").first()
     assert r["entity"] == "comments" and r["title"] is None and r["url"] is None and r["user"]["login"] == "x"
+
+
+class CountingModel:
+    """Answers with the number of messages; fails on a chat that says 'boom'."""
+
+    def __call__(self, chats, max_tokens=256):
+        if any("boom" in m["content"] for chat in chats for m in chat):
+            raise RuntimeError("model failed")
+        return [f"{len(chat)} messages" for chat in chats]
+
+
+def test_failed_summaries_are_returned_and_not_stored(spark):
+    issues = spark.createDataFrame(
+        [(1, 7, f"{BASE}/7", "fine", ("alice", 1), T0), (2, 8, f"{BASE}/8", "boom", ("bob", 2), T0)], ISSUE_SCHEMA)
+    comments = spark.createDataFrame([(10, f"{BASE}/7", "NONE", "yes", ("x", 9), T0)], COMMENT_SCHEMA)
+    table = f"{fresh_namespace(spark, 'forge')}.threads"
+    _, failed = jobs.summarize_threads(spark, issues, comments, CountingModel, table)
+    assert [(r["issue_number"], "model failed" in r["error"]) for r in failed.collect()] == [(8, True)]
+    replies = jobs.thread_rows(spark, table).where("role = 'assistant'").collect()
+    assert [(r["issue_number"], r["thread_seq"], r["content"]) for r in replies] == [(7, 3, "3 messages")]

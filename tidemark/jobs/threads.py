@@ -194,21 +194,24 @@ def summarize_threads(
     factory,
     table: str,
     max_tokens: int = 256,
-) -> tables.LoadStats:
+) -> tuple[tables.LoadStats, DataFrame]:
     """Summarises every thread and upserts its messages plus the reply.
 
     With n comments: 0 is the system prompt, 1 the issue, 2..n+1 the comments
     and n+2 the model's reply. The replies are staged once, so each thread is
-    sent to the model once per run.
+    sent to the model once per run. A thread whose call fails is stored without
+    a reply; those threads are returned with their ``error``.
     """
     framed = th.frame_chat(_messages(issues, comments))
     chats = th.collect_chat(framed)
-    replies = tables.stage(
+    answers = tables.stage(
         inference.complete_chats(chats, "messages", factory, max_tokens)
-        .select(*th.THREAD_KEY, F.col("reply").alias("content")),
+        .select(*th.THREAD_KEY, F.col("reply").alias("content"), "error"),
         "replies",
     )
-    return store_threads(spark, table, th.frame_chat(_messages(issues, comments), replies=replies))
+    replies = answers.filter(F.col("error").isNull()).drop("error")
+    stats = store_threads(spark, table, th.frame_chat(_messages(issues, comments), replies=replies))
+    return stats, answers.filter(F.col("error").isNotNull()).drop("content")
 
 
 def thread_activity(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,9 @@ from tidemark.session import ship_library
 
 ROWS_SCHEMA = "archive string, seed string, line long, fields array<string>"
 
+# Marks the catalog tables that replace_seeds made.
+SEED_COMMENT = "seed from a zip archive"
+
 
 class ArchiveError(ValueError):
     """An archive that is not a zip, holds no CSV, or holds two CSVs of one name."""
@@ -122,9 +125,9 @@ def replace_seeds(rows: DataFrame, seeds_root: str, namespace: str) -> dict[str,
     """Makes the archives' CSVs the current seed set of ``namespace``.
 
     Each seed is written as CSV to a new folder ``<seeds_root>/<run>/<seed>``
-    and the table ``<namespace>.<seed>`` is pointed at it, so the new set
-    replaces the old one without deleting any file; earlier sets stay readable
-    in their own folders. Returns seed name to folder.
+    and the table ``<namespace>.<seed>`` is pointed at it. Tables of seeds that
+    the new set lacks are taken out of the catalog. No file is deleted; earlier
+    sets stay readable in their own folders. Returns seed name to folder.
     """
     check_unique_seeds(rows)
     spark = rows.sparkSession
@@ -141,7 +144,11 @@ def replace_seeds(rows: DataFrame, seeds_root: str, namespace: str) -> dict[str,
             spark.sql(f"DROP TABLE {name}")  # metadata only: the files stay
         spark.sql(
             f"CREATE TABLE {name} USING csv OPTIONS (header 'true', escape '\"', multiLine 'true') "
-            f"LOCATION '{path}'"
+            f"LOCATION '{path}' COMMENT '{SEED_COMMENT}'"
         )
         written[seed] = path
+    current = {seed.lower() for seed in written}
+    for t in spark.catalog.listTables(namespace):
+        if t.description == SEED_COMMENT and t.tableType == "EXTERNAL" and t.name.lower() not in current:
+            spark.sql(f"DROP TABLE {namespace}.{t.name}")
     return written

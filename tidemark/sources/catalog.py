@@ -22,42 +22,44 @@ def catalog_inventory(
 ) -> DataFrame:
     """One row per table (and per empty namespace) with column facts and row counts.
 
-    The catalog metadata (names and schemas) is read on the driver; the row
-    counts are one aggregate per table, unioned into a single job. A table
-    that cannot be read is reported with null counts and does not stop the
-    listing.
+    Names, schemas and one row count per table reach the driver. A table whose
+    schema or files cannot be read is reported with nulls and does not stop
+    the listing.
     """
     names = namespaces if namespaces is not None else [d.name for d in spark.catalog.listDatabases()]
-    meta_rows = []
-    counted: list[DataFrame] = []
+    listed: list[tuple[str, str | None]] = []
+    readable: dict[tuple[str, str], DataFrame] = {}
     for ns in sorted(names):
-        found = [t for t in spark.catalog.listTables(ns) if not t.isTemporary]
-        if not found:
-            meta_rows.append((ns, None, None, None))
-            continue
-        for t in sorted(found, key=lambda t: t.name):
-            full = f"{ns}.{t.name}"
+        found = sorted(t.name for t in spark.catalog.listTables(ns) if not t.isTemporary)
+        listed += [(ns, t) for t in found] or [(ns, None)]
+        for t in found:
             try:
-                df = spark.table(full)
-                cols = df.columns
+                readable[ns, t] = spark.table(f"{ns}.{t}")
             except Exception:
-                meta_rows.append((ns, t.name, None, None))
                 continue
-            meta_rows.append((ns, t.name, len(cols), ",".join(cols[:first_n])))
-            counted.append(
-                df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                    F.lit(ns).alias("namespace"), F.lit(t.name).alias("table_name"), "row_count"
-                )
-            )
-    meta = spark.createDataFrame(
-        meta_rows, "namespace string, table_name string, column_count int, first_fields string"
-    )
-    if not counted:
-        return meta.withColumn("row_count", F.lit(None).cast("long"))
-    counts = reduce(DataFrame.unionByName, counted)
-    return meta.join(counts, ["namespace", "table_name"], "left").select(
-        "namespace", "table_name", "column_count", "first_fields", "row_count"
-    )
+    counts = _row_counts(readable)
+    rows = []
+    for key in listed:
+        cols = readable[key].columns if key in counts else None
+        rows.append((*key, cols and len(cols), cols and ",".join(cols[:first_n]), counts.get(key)))
+    return spark.createDataFrame(rows, INVENTORY_SCHEMA)
+
+
+def _row_counts(tables: dict[tuple[str, str], DataFrame]) -> dict[tuple[str, str], int]:
+    """Rows of each table that can be read: in one job, or one by one if that fails."""
+    if not tables:
+        return {}
+    keys = list(tables)
+    counts = [
+        tables[key].agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        for i, key in enumerate(keys)
+    ]
+    try:
+        return {keys[r["i"]]: r["n"] for r in reduce(DataFrame.unionByName, counts).collect()}
+    except Exception:
+        if len(keys) == 1:
+            return {}
+        return {k: n for key in keys for k, n in _row_counts({key: tables[key]}).items()}
 
 
 def inventory_totals(inventory: DataFrame) -> DataFrame:
