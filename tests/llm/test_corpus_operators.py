@@ -13,9 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import fingerprints, host_rules
-from tidemark.llm import near_dedup
+from tidemark.llm import near_dedup, queries
 from tidemark.llm.language import identify_language, learn_prototypes
-from tidemark.llm.licenses import find_licenses
+from tidemark.llm.licenses import find_licenses, license_texts
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_dedup import near_duplicates
 from tidemark.llm.packing import pack, plan_sequences
@@ -183,6 +183,23 @@ def test_licenses_are_found_in_edited_form(spark):
     assert set(got) == {1, 4} and got[4].containment == 1 and got[1].first_word == 500
 
 
+def test_common_license_texts_and_headers_are_found(spark, tmp_path):
+    known = license_texts()
+    comment = lambda text, mark: "\n".join(f"{mark} {line}" for line in text.splitlines())
+    # Made-up source files under reworded headers.
+    apache = known["apache-2.0-header"].replace("You may obtain", "You can obtain").replace("this file", "this module")
+    gpl = known["gpl-2.0-header"].replace("This program is free", "Example is free")
+    rows = {
+        1: "#!/bin/sh\n" + comment(apache, "#") + "\necho done", 2: "/*\n" + comment(gpl, " *") + "\n */\nint x;",
+        3: "Copyright (c) 2020 A. Nobody\n\n" + known["mit-text"], 4: known["bsd-3-clause-text"], 5: known["bsd-2-clause-text"],
+        6: known["gpl-2.0-header"] + " ".join(prose(8, 2000)) + " " + known["gpl-3.0-header"], 7: " ".join(prose(9, 3000)),
+    }
+    spark.createDataFrame(list(rows.items()), "doc_id int, text string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted((r.doc_id, r.license) for r in queries.license_notices(spark, str(tmp_path)).collect())
+    assert got == [(1, "apache-2.0-header"), (2, "gpl-2.0-header"), (3, "mit-text"), (4, "bsd-3-clause-text"),
+                   (5, "bsd-2-clause-text"), (6, "gpl-2.0-header"), (6, "gpl-3.0-header")]
+
+
 def test_fingerprints_estimate_resemblance(docs, texts):
     rows = docs.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("a")).where("doc_id in (0, 10, 60, 62)")
     pairs = rows.crossJoin(rows.toDF("other", "b")).select("doc_id", "other", fingerprints.resemblance(F.col("a"), F.col("b")).alias("r"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.fingerprints import as_text, fingerprint, next_in_order, resemblance
 from tidemark.llm.host_rules import judge_hosts, measure_texts
 from tidemark.llm.language import identify_language, learn_prototypes
-from tidemark.llm.licenses import find_licenses
+from tidemark.llm.licenses import find_licenses, license_texts
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_dedup import near_duplicates
 from tidemark.llm.packing import pack, token_pieces
@@ -140,8 +140,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
-    """The license notices that documents contain."""
-    return find_licenses(documents(spark, root), LICENSE_NOTICES).withColumnRenamed("id", "doc_id")
+    """The license notices, headers and full texts that documents contain."""
+    return find_licenses(documents(spark, root), LICENSE_NOTICES | license_texts()).withColumnRenamed("id", "doc_id")
 
 
 def fingerprint_neighbours(spark: SparkSession, root: str) -> DataFrame:
