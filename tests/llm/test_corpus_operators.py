@@ -167,6 +167,20 @@ def test_text_measures_and_host_verdicts(spark):
     assert {r.source for r in judged.where("host_rejected and source is not null").collect()} == {"bad"}
 
 
+def test_hosts_of_noise_and_of_repeated_lines_are_rejected(spark, tmp_path):
+    # Made-up noise: every third character is a symbol. The repeated lines are few among many different words.
+    texts = {
+        "noise": lambda k: " ".join(f"{w[:4]}#$" for w in prose(k, 80)),
+        "lines": lambda k: "\n".join([" ".join(prose(k, 90)), *["read on"] * 3, " \t"]),
+        "prose": lambda k: "\n".join([" ".join(prose(k, 90)), "read on", "", "read on", "the end", "of it"]),
+    }
+    rows = [(1000 * n + k, host, make(k)) for n, (host, make) in enumerate(texts.items()) for k in range(40)]
+    spark.createDataFrame(rows, "doc_id int, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.host_quality(spark, str(tmp_path)).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if r.kept} == set(range(2000, 2040))
+
+
 def test_url_rules(spark):
     rules = [UrlRule("allow", "org", "/"), UrlRule("block", "a.org", "/x/1"), UrlRule("block", "a.org", "/x/")]
     urls = {"http://A.org/x/12?q": "a.org/x/1", "https://b.a.org/x/2": "a.org/x/", "http://ba.org/x/1": "org/", "http://a.org": None,

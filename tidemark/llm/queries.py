@@ -60,6 +60,11 @@ def word_count(text: str = "text") -> F.Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def line_count(text: str = "text") -> F.Column:
+    """Lines with a word; 0 for null."""
+    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D][^\n]*")), F.lit(0))
+
+
 def mark_count(text: str = "text") -> F.Column:
     """Digits and symbols that prose has few of."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[0-9#*$%&|<>]")), F.lit(0))
@@ -77,11 +82,16 @@ def rotating_shares(docs: DataFrame) -> DataFrame:
 
 
 def host_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Text counts of every document, whether it fails the base rules, and whether it is kept after its host's verdict."""
-    counts = measure_texts(documents(spark, root).select("doc_id", "source", "text"))
+    """Text counts of every document, whether it fails the base rules, and whether it is kept after its host's verdict.
+
+    Hosts are judged by the base rules, too short and repetitive, and also by their documents' symbols and duplicate lines.
+    """
+    counts = measure_texts(documents(spark, root).select("doc_id", "source", line_count().alias("n_lines"), "text"))
     rules = {
         "too_short": F.col("n_words") < 50,
         "repetitive": 100 * F.col("n_repeat_words") > 50 * F.col("n_words"),
+        "noisy": 100 * F.col("n_symbols") > 20 * F.col("word_chars"),
+        "same_lines": 100 * F.col("n_dup_lines") > 30 * F.col("n_lines"),
     }
     judged = judge_hosts(stage(counts.withColumns(rules), "text-counts"), list(rules))
     failed = F.col("too_short") | F.col("repetitive")
