@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import fingerprints, host_rules
-from tidemark.llm import near_dedup, queries
+from tidemark.llm import near_dedup, queries, repeats
 from tidemark.llm.language import identify_language, learn_prototypes
 from tidemark.llm.licenses import find_licenses, license_texts
 from tidemark.llm.mixing import mix_sources
@@ -82,6 +82,22 @@ def test_repeated_windows_go_byte_for_byte(docs, texts):
     assert remove_repeats(empty(docs)).count() == 0
 
 
+def test_passages_in_many_surroundings_are_never_compared_in_one_group(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "_BATCH_REGIONS", 2)
+    compare, sizes = repeats._compare_regions, []
+
+    def watched(regions):
+        sizes.extend(r["count"] for r in regions.groupBy("anchor").count().collect())
+        return compare(regions)
+
+    monkeypatch.setattr(repeats, "_compare_regions", watched)
+    passage = " ".join(prose(300, 60))
+    quotes = {1000 + k: f"{' '.join(prose(301 + k, 40))} {'so ' * (k % 3)}{passage} {' '.join(prose(401 + k, 40))}" for k in range(30)}
+    more = spark.createDataFrame([(k, v, "s", "x", "y") for k, v in quotes.items()], SCHEMA)
+    test_repeated_windows_go_byte_for_byte(docs.union(more), texts | quotes)
+    assert max(sizes, default=0) <= 2
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates_match_all_pairs(docs, texts, width):
     sets = {}

@@ -10,6 +10,10 @@ all their windows are repeated. The different regions of the other anchors are c
 - a window is retrieved if its whole phrases are such a run, and confirmed by comparing the whole window.
 
 Equal regions are merged before they are brought together.
+
+An anchor with more than ``_BATCH_REGIONS`` different regions, as at the edges of a passage quoted in many surroundings, is
+never brought together. Its windows are counted by hash: first the core that up to ``_BLOCK`` neighbouring
+windows have in common, then, where a core occurs again, the windows themselves.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ _ANCHOR = 50
 _CONTEXT = 8
 _PHRASE = 16
 _BATCH_REGIONS = 4000
+_BLOCK = 16
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -151,6 +156,57 @@ def _compare_regions(regions: DataFrame) -> DataFrame:
     )
 
 
+def _find_pieces(regions: DataFrame) -> DataFrame:
+    """Cuts regions (``anchor``, ``region``, ``content``) into pieces of up to ``_BLOCK`` windows.
+
+    Cuts lie at fixed distances from the anchor, so equal windows are at the same place of their pieces. ``low`` and ``high``
+    are the piece's first and last window; ``core`` is the hash of the bytes that all windows of a full piece
+    share, ``before`` and ``after`` the piece's bytes around them, and ``skip`` the windows missing at its start.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchors, keys = (batch.column(k).to_numpy() for k in range(2))
+            for begin, end, data, offsets in text_slices(batch.column(2)):
+                hashes, sizes = RollingHash(data), np.diff(offsets)
+                short = hashes.windows(_ANCHOR).view(np.int64)
+                hits = np.flatnonzero(short == np.repeat(anchors[begin:end], sizes)[: len(short)])
+                anchor = hits[np.searchsorted(hits, offsets[:-1])]
+                final = offsets[1:] - WINDOW
+                nearest, furthest = (anchor - final) // _BLOCK, (anchor - offsets[:-1]) // _BLOCK
+                times = furthest - nearest + 1
+                row = np.repeat(np.arange(len(sizes)), times)
+                block = nearest[row] + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+                right = anchor[row] - block * _BLOCK
+                left = right - _BLOCK + 1
+                low, high = np.maximum(left, offsets[row]), np.minimum(right, final[row])
+                core, raw = hashes.ranges(right, left + WINDOW).view(np.int64), data.tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[begin:end][row]), pa.array(low - offsets[row]), pa.array(high - offsets[row]), pa.array(core),
+                     pa.array([raw[a:b] for a, b in zip(low.tolist(), right.tolist())], pa.binary()),
+                     pa.array([raw[a:b] for a, b in zip((left + WINDOW).tolist(), (high + WINDOW).tolist())], pa.binary()),
+                     pa.array((low - left).astype(np.int32))],
+                    names=["region", "low", "high", "core", "before", "after", "skip"])
+
+    return regions.mapInArrow(find, "region long, low long, high long, core long, before binary, after binary, skip int")
+
+
+def _count_windows(regions: DataFrame) -> DataFrame:
+    """The result of ``_compare_regions`` for any number of regions below one anchor, without bringing them together."""
+    pieces = stage(_find_pieces(regions).withColumn("kind", F.xxhash64("core", "before", "after", "skip")), "pieces")
+    again = pieces.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    kinds = stage(
+        pieces.join(again, "core", "left_semi").groupBy("kind")
+        .agg(F.count("*").alias("n"), *(F.any_value(c).alias(c) for c in pieces.columns if c != "kind")), "kinds")
+    windows = kinds.withColumn("at", F.explode(F.sequence(F.lit(0), (F.col("high") - F.col("low")).cast("int")))).select(
+        "region", "n", (F.col("low") + F.col("at")).alias("low"),
+        F.xxhash64("core", F.expr("substring(before, at + 1)"), F.expr("substring(after, 1, skip + at)")).alias("window"))
+    repeated = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
+    single = windows.where("n = 1").join(repeated, "window", "left_semi").select("region", "low", F.col("low").alias("high"))
+    whole = pieces.join(kinds.where("n > 1").select("kind"), "kind", "left_semi").select("region", "low", "high")
+    return whole.union(single)
+
+
 def _cut_regions(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of the regions in ``wanted`` (``id``, ``anchor``, ``region``, ``first``, ``last``)."""
     grouped = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "region", "first", "last")).alias("regions"))
@@ -189,8 +245,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     mixed = shared.groupBy("anchor").agg(F.min("region").alias("a"), F.max("region").alias("b")).where("a <> b").select("anchor")
     wanted = stage(kinds.join(mixed, "anchor").select("anchor", "region", "n", "at.*"), "different-regions")
-    alone = wanted.groupBy("anchor").agg(F.min("n").alias("least")).where("least = 1").select("anchor")
-    found = _compare_regions(_cut_regions(rows, wanted.join(alone, "anchor")))
+    alone = wanted.groupBy("anchor").agg(F.min("n").alias("least"), F.count("*").alias("kinds")).where("least = 1")
+    few, many = (alone.where(F.col("kinds") <= _BATCH_REGIONS).select("anchor"), alone.where(F.col("kinds") > _BATCH_REGIONS).select("anchor"))
+    found = _compare_regions(_cut_regions(rows, wanted.join(few, "anchor")))
+    if not many.isEmpty():
+        found = found.union(_count_windows(_cut_regions(rows, wanted.join(many, "anchor"))))
 
     single = wanted.where("n = 1").select("region")
     partial = shared.join(found.join(single, "region"), "region").select(
