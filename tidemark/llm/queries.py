@@ -19,6 +19,7 @@ from tidemark.llm.licenses import find_licenses, license_texts
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_dedup import near_duplicates
 from tidemark.llm.packing import pack, token_pieces
+from tidemark.llm.phrases import mine_phrases
 from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.staging import stage
 from tidemark.llm.token_files import read_token_files, write_token_files
@@ -154,6 +155,11 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     return find_licenses(documents(spark, root), LICENSE_NOTICES | license_texts()).withColumnRenamed("id", "doc_id")
 
 
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of every language."""
+    return mine_phrases(documents(spark, root))
+
+
 def fingerprint_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of the document with its last quarter replaced by the start of the next one."""
     def compare(rows: DataFrame) -> DataFrame:

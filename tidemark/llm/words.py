@@ -62,8 +62,8 @@ class RollingHash:
         return mix((self._sums[width: width + n] - self._sums[:n]) * self._inverse[:n])
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of rows of about ``SLICE_BYTES``: first row, row after the last, their bytes, and each row's offsets.
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of rows of about ``size`` bytes: first row, row after the last, their bytes, and each row's offsets.
 
     A null counts as an empty text. A row is never cut.
     """
@@ -76,16 +76,19 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield first, last, raw[bounds[first]: bounds[last]], bounds[first: last + 1] - bounds[first]
         first = last
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the number of words before it (with a last total)."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the number of words before it (with a last total).
+
+    ``blank`` tells for each of the 256 bytes whether it separates words.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_BLANK[data]
+    inside[1:-1] = ~blank[data]
     change = np.zeros(len(data) + 1, bool)
     change[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | change))
