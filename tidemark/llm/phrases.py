@@ -9,8 +9,8 @@ without punctuation or line end. The pointers are counted for each length of phr
    length. A partition with fewer than ``min_count`` occurrences cannot hold a frequent phrase and is abandoned. The
    size of a partition that is equal in all words is the phrase's count.
 
-The number of groups follows from the size of the corpus, so a group has the same size for any input, and a
-frequent phrase reaches it once per slice at most.
+There are several groups for each of the session's shuffle partitions, and more where they would pass a fixed number of words,
+so a group fits in memory for any input. A frequent phrase reaches its group once per slice at most.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from tidemark.session import ship_library
 UNKNOWN_LANGUAGE = "und"
 
 _SLICE = 4 << 20
-_GROUP_WORDS = 150_000
+_GROUP_WORDS = 600_000
 _BREAKS = ".,;:!?\n\v\f\r"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,8 +44,9 @@ _LOWER[ord("A"): ord("Z") + 1] += 32
 def _take_ranges(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The given byte ranges one after another, and where each ends."""
     ends = np.cumsum(sizes)
-    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
-    return data[np.minimum(at, len(data) - 1)], ends
+    at = np.repeat((starts - ends + sizes).astype(np.int32), sizes)
+    at += np.arange(len(at), dtype=np.int32)
+    return data[np.minimum(at, len(data) - 1, out=at)], ends
 
 
 def _slice_phrases(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, max_words: int) -> Iterator[tuple[int, np.ndarray, ...]]:
@@ -182,7 +183,9 @@ def mine_phrases(
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D.,;:!?]+")).cast("long")
     sizes = stage(rows.groupBy("lang").agg(F.coalesce(F.sum(words), F.lit(0)).alias("n")), "language-sizes")
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    counts = stage(count_phrases(rows, max_words, min_count, 1 + total // _GROUP_WORDS), "phrase-counts")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(8 * partitions, total // _GROUP_WORDS)
+    counts = stage(count_phrases(rows, max_words, min_count, groups), "phrase-counts")
 
     split = counts.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).where("size > 1")
     cuts = split.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1))).select(
