@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.fingerprints import as_text, fingerprint, next_in_order, resemblance
 from tidemark.llm.host_rules import judge_hosts, measure_texts
 from tidemark.llm.language import identify_language, learn_prototypes
+from tidemark.llm.language_model import score_texts
 from tidemark.llm.licenses import find_licenses, license_texts
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_dedup import near_duplicates
@@ -155,6 +156,13 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     return find_licenses(documents(spark, root), LICENSE_NOTICES | license_texts()).withColumnRenamed("id", "doc_id")
 
 
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model learned from four fifths of them, beside that of its word frequencies."""
+    docs, held_out = documents(spark, root), F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = score_texts(docs, ~held_out).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 strongest phrases of two or three words of every language."""
     return mine_phrases(documents(spark, root))
