@@ -28,7 +28,7 @@ from tidemark.session import ship_library
 
 UNKNOWN_LANGUAGE = "und"
 
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 _GROUP_WORDS = 600_000
 _BREAKS = ".,;:!?\n\v\f\r"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
