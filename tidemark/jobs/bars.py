@@ -12,6 +12,7 @@ from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
 from tidemark.operators.dedup import latest_values
 from tidemark.plans import bars, inference
+from tidemark.plans.correlation import return_correlation
 from tidemark.sources import market
 from tidemark.sources.tables import read_table
 
@@ -29,6 +30,11 @@ def current_bars(spark: SparkSession, root: str) -> DataFrame:
     return bars.current_bars(_bars(spark, root))
 
 
+def ticker_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the daily returns of every two tickers move together."""
+    return return_correlation(current_bars(spark, root))
+
+
 def rolling_means(spark: SparkSession, root: str) -> DataFrame:
     """Seven- and thirty-row moving averages of the close per ticker."""
     return bars.rolling_means(current_bars(spark, root))
@@ -238,6 +244,14 @@ SELECT ticker, day, open, close, volume FROM (
 WHERE rn = 1
 """
 
+TICKER_RETURN_CORRELATION_SQL = f"""
+WITH cb AS (SELECT ticker, day, close, lag(close) OVER (PARTITION BY ticker ORDER BY day) AS before FROM ({CURRENT_BARS_SQL}) WHERE close IS NOT NULL),
+     r AS (SELECT ticker, day, close / before - 1 AS change FROM cb WHERE before <> 0)
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS common_days,
+       CASE WHEN count(*) >= 2 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM r a JOIN r b ON a.day = b.day AND a.ticker < b.ticker GROUP BY ALL
+"""
+
 INDICATORS_SQL = f"""
 WITH cb AS ({CURRENT_BARS_SQL}),
 numbered AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY day) AS pos FROM cb)

@@ -95,9 +95,12 @@ class Models:
         return seller_history(self.raw("shop_sellers"))
 
 
-def customer_history(raw: DataFrame) -> DataFrame:
-    """Type-2 history of city, state and zip per customer across extracts."""
-    staged = raw.select(
+CUSTOMER_TRACKED = ["customer_city", "customer_state", "customer_zip_prefix"]
+SELLER_TRACKED = ["seller_city", "seller_state", "seller_zip_prefix"]
+
+
+def customer_extracts(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "customer_id",
         "customer_unique_id",
         digits_to_int("customer_zip_code_prefix").alias("customer_zip_prefix"),
@@ -105,27 +108,34 @@ def customer_history(raw: DataFrame) -> DataFrame:
         "customer_state",
         "extracted_at",
     )
-    return scd2_backfill(
-        staged,
-        ["customer_id"],
-        ["customer_city", "customer_state", "customer_zip_prefix"],
-        "extracted_at",
-        ["customer_id", "customer_unique_id", "customer_zip_prefix", "customer_city", "customer_state"],
-    )
 
 
-def seller_history(raw: DataFrame) -> DataFrame:
-    staged = raw.select(
+def seller_extracts(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "seller_id",
         digits_to_int("seller_zip_code_prefix").alias("seller_zip_prefix"),
         "seller_city",
         "seller_state",
         "extracted_at",
     )
+
+
+def customer_history(raw: DataFrame) -> DataFrame:
+    """Type-2 history of city, state and zip per customer across extracts."""
+    return scd2_backfill(
+        customer_extracts(raw),
+        ["customer_id"],
+        CUSTOMER_TRACKED,
+        "extracted_at",
+        ["customer_id", "customer_unique_id", "customer_zip_prefix", "customer_city", "customer_state"],
+    )
+
+
+def seller_history(raw: DataFrame) -> DataFrame:
     return scd2_backfill(
-        staged,
+        seller_extracts(raw),
         ["seller_id"],
-        ["seller_city", "seller_state", "seller_zip_prefix"],
+        SELLER_TRACKED,
         "extracted_at",
         ["seller_id", "seller_zip_prefix", "seller_city", "seller_state"],
     )

@@ -9,21 +9,35 @@ in one pass: an entity's state only changes at its own extract times, so a
 version opens exactly where its tracked values differ from its previous
 extract. That is one window per key (bounded by the number of extracts of an
 entity), instead of one full outer join per run.
+
+``store_history`` keeps a history as a table with its open versions in a partition of
+their own, and ``continue_history`` applies further extracts to it. It reads the open
+versions only; closed ones are final and never read or written again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import ntz
+from tidemark.operators.tables import append, replace_partitions, stage
 
 SCD_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
 
 
+@dataclass(frozen=True)
+class HistoryStats:
+    """What further extracts did to a stored history. A version that they opened and closed counts in both."""
+
+    opened: int
+    closed: int
+
+
 def _same(cols: Sequence[str], left: str, right: str) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -119,3 +133,42 @@ def scd2_backfill(
         F.col(time_col).cast("timestamp_ntz").alias("valid_from"),
         nxt.cast("timestamp_ntz").alias("valid_to"),
     )
+
+
+def store_history(spark: SparkSession, name: str, history: DataFrame) -> None:
+    """Writes a history as a new table, partitioned into closed and open versions (``is_open``)."""
+    rows = history.withColumn("is_open", F.col("valid_to").isNull())
+    rows.write.format("parquet").partitionBy("is_open").saveAsTable(name)
+
+
+def continue_history(
+    spark: SparkSession, name: str, extracts: DataFrame, keys: Sequence[str], check_cols: Sequence[str], time_col: str,
+) -> HistoryStats:
+    """Applies the extracts that are newer than what is stored, as one run per extract time would.
+
+    An extract counts for a key only if it is later than the key's open version. One between that version and the last run
+    changed nothing then and changes nothing now, so all extracts may be passed each time, and passing them again has no effect.
+    """
+    keys = list(keys)
+    columns = [c for c in spark.table(name).columns if c != "is_open"]
+    data = [c for c in columns if c not in SCD_COLUMNS]
+    stored = spark.table(name).where("is_open").select(*data, F.col("valid_from").alias("_at"), F.lit(True).alias("_stored"))
+    new = extracts.dropDuplicates([*keys, time_col]).select(*data, F.col(time_col).cast("timestamp_ntz").alias("_at"), F.lit(False).alias("_stored"))
+    by_key = Window.partitionBy(*keys)
+    in_order = by_key.orderBy("_at")
+    rows = stored.unionByName(new).withColumn("_since", F.max(F.when(F.col("_stored"), F.col("_at"))).over(by_key))
+    rows = rows.where(F.col("_stored") | F.col("_since").isNull() | (F.col("_at") > F.col("_since")))
+    unchanged = F.row_number().over(in_order) > 1
+    for c in check_cols:
+        unchanged = unchanged & F.col(c).eqNullSafe(F.lag(c).over(in_order))
+    versions = rows.withColumn("_opens", F.col("_stored") | ~unchanged).where("_opens")
+    versions = stage(versions.withColumn("valid_to", F.lead("_at").over(in_order)).select(
+        *data, _scd_id(keys, F.col("_at")).alias("scd_id"), F.col("_at").alias("updated_at"), F.col("_at").alias("valid_from"),
+        "valid_to", F.col("valid_to").isNull().alias("is_open"), "_stored"), "history-versions")
+    found = versions.agg(F.count_if(~F.col("_stored")).alias("opened"), F.count_if(~F.col("is_open")).alias("closed")).first()
+    stats = HistoryStats(int(found["opened"]), int(found["closed"]))
+    if stats.closed:
+        append(spark, name, versions.where(~F.col("is_open")))
+    if stats.opened:
+        replace_partitions(spark, name, versions.where("is_open"))
+    return stats

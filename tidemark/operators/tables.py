@@ -128,6 +128,13 @@ def _swap_in(
     spark.catalog.refreshTable(name)
 
 
+def replace_partitions(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """Replaces the partitions that ``rows`` hold. The rows must not come from the table itself unless they are staged."""
+    with _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    spark.catalog.refreshTable(name)
+
+
 @contextmanager
 def _session_setting(spark: SparkSession, key: str, value: str):
     """Sets a SQL setting for the duration of one write and restores it."""
