@@ -257,3 +257,9 @@ def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.id: r.component_id for r in got} == least
     assert set(least.values()) == {0, 100, 200}
+
+
+def test_long_pieces_get_places_of_their_own(spark):
+    rows = spark.createDataFrame([(1, 40_000), (2, 100), (3, 25_000), (4, 100)], "doc_id long, length long")
+    spans = sorted((r.sequence_id, r.offset, r.offset + r.length) for r in pack(rows, 65_536).collect())
+    assert all(b[0] > a[0] or b[1] == a[2] for a, b in zip(spans, spans[1:])) and max(s[2] for s in spans) <= 65_536

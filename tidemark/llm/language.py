@@ -28,6 +28,7 @@ DIMENSIONS = 1024
 
 _SYMBOLS = 128
 _PIECE = 1 << 20
+_ROWS = 1000
 
 
 @cache
@@ -94,6 +95,13 @@ def profiles(texts: list[str | None], owners: Sequence[int], size: int) -> np.nd
     return out
 
 
+def _short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded size, each of which needs a profile per row."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS):
+            yield batch.slice(start, _ROWS)
+
+
 def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, list[float]]:
     """The prototype of every language in ``labelled``, from all its rows.
 
@@ -104,7 +112,7 @@ def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in _short(batches):
             langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             names = sorted(set(langs))
             number = {x: k for k, x in enumerate(names)}
@@ -146,7 +154,7 @@ def identify_language(
     at = rest.columns.index(text_col)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _short(batches):
             rows = profiles(batch.column(at).to_pylist(), range(len(batch)), len(batch))
             size = np.linalg.norm(rows, axis=1)
             known = (size > 0) & bool(names)

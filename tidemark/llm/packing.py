@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.staging import stage
-from tidemark.llm.tokens import text_encoder
+from tidemark.llm.tokens import TextEncoder
 from tidemark.session import ship_library
 
 
@@ -39,7 +39,7 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer, words_apart)
+        encoder = TextEncoder(tokenizer, words_apart)
         for batch in batches:
             rows, pieces, starts, lengths, parts = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
@@ -147,7 +147,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     by_part = stage(numbered.groupBy("_part", "length").agg(F.count("*").alias("n")), "piece-counts")
     histogram = {r.length: r.n for r in by_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots = _slots(plan_sequences(histogram, capacity))
-    shift = 1 << 48
+    shift = 1 << 40
     firsts = slots[:, 0] * shift + slots[:, 1]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

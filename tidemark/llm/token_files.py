@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokens import text_encoder
+from tidemark.llm.tokens import TextEncoder
 from tidemark.session import ship_library
 
 
@@ -64,7 +64,7 @@ def write_token_files(
         fs.create_dir(f"{folder}/{part}", recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer, words_apart)
+        encoder = TextEncoder(tokenizer, words_apart)
         dtype = np.dtype("<u2" if max(encoder.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4")
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}"

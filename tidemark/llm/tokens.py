@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import os
 import struct
-from functools import cache
 
 from tokenizers import Tokenizer
 
-_GENERATION = 250_000
+_GENERATION = 400_000
 _LONG_WORD = 64
 
 
@@ -47,7 +46,8 @@ class TextEncoder:
 
     ``words_apart`` states that the tokenizer lower-cases text, drops white space and
     never joins a word with punctuation, so that a text's ids are those of its
-    words in turn. Each frequent word is then encoded once per worker, which is many times faster.
+    words in turn. Each frequent word is then encoded once, which is many times faster.
+    Make one encoder per task, so that the words it holds are freed when the task ends.
     """
 
     def __init__(self, path: str, words_apart: bool):
@@ -68,9 +68,3 @@ class TextEncoder:
             return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
         words = text.encode().lower().replace(b"\n", b" ").split(b" ")
         return b"".join(map(self._words.__getitem__, words))
-
-
-@cache
-def text_encoder(path: str, words_apart: bool) -> TextEncoder:
-    """The worker's encoder for a tokenizer file."""
-    return TextEncoder(path, words_apart)
