@@ -119,7 +119,7 @@ def test_replace_seeds_drops_tables_of_absent_seeds(spark):
     old = archives.replace_seeds(archives.read_zipped_csv(spark, [both]), d, ns)
     spark.sql(f"CREATE TABLE {ns}.other USING csv LOCATION '{old['y']}'")
     archives.replace_seeds(archives.read_zipped_csv(spark, [one]), d, ns)
-    assert sorted(t.name for t in spark.catalog.listTables(ns)) == ["other", "x"]
+    assert sorted(t.name for t in spark.catalog.listTables(ns) if not t.isTemporary) == ["other", "x"]
     assert spark.read.option("header", True).csv(old["y"]).count() == 1
 
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.jobs import bars as bar_jobs
+from tidemark.jobs import threads as thread_jobs
 from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
 
@@ -141,3 +146,22 @@ def test_merge_rejects_null_keys(spark):
     with pytest.raises(ValueError, match="null"):
         tables.merge(spark, name, rows, ["k"])
     assert spark.table(name).count() == 0
+
+
+def test_jobs_report_what_they_did(spark, small_dir, caplog):
+    with caplog.at_level(logging.INFO, logger="tidemark"):
+        bar_jobs.bars_retention_trim(spark, small_dir)
+        bar_jobs.daily_bars_load(spark, small_dir)
+        thread_jobs.thread_store_upsert(spark, small_dir)
+    text = "\n".join(caplog.messages)
+    for part in ("trim_retention: table=", " before=", "load_bars: table=", "inserted=", "store_threads: table="):
+        assert part in text
+
+
+def test_bars_of_one_fetch_that_differ_are_rejected(spark):
+    row = ("A", "2024-01-02", 1.0, 2.0, 3, dt.datetime(2024, 1, 3))
+    fetched = spark.createDataFrame([row, (*row[:3], 9.0, *row[4:])], "ticker string, date string, open double, close double, volume long, fetched_at timestamp_ntz")
+    table = f"{fresh_namespace(spark, 'market')}.bars"
+    with pytest.raises(ValueError, match="different rows"):
+        bar_jobs.load_bars(spark, table, fetched)
+    assert spark.table(table).isEmpty()

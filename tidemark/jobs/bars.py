@@ -13,6 +13,7 @@ from tidemark.operators import tables
 from tidemark.operators.dedup import latest_values
 from tidemark.plans import bars, inference
 from tidemark.plans.correlation import return_correlation
+from tidemark.reporting import report
 from tidemark.sources import market
 from tidemark.sources.tables import read_table
 
@@ -104,9 +105,13 @@ def load_bars(spark: SparkSession, table: str, fetched: DataFrame) -> tables.Loa
     batch touches are rewritten.
     """
     ensure_bars_table(spark, table)
-    cleaned = bars.clean_bars(fetched)
+    cleaned = tables.stage(bars.clean_bars(fetched).dropDuplicates(), "fetched-bars")
+    # Two different rows of one fetch leave open which is right.
+    tables.check_batch_keys(cleaned, [*bars.BAR_KEY, "fetched_at"])
     latest = latest_values(cleaned, bars.BAR_KEY, "fetched_at", ["open", "close", "volume"])
-    return tables.upsert(spark, table, bars.with_month(latest.drop("fetched_at")), bars.BAR_KEY)
+    stats = tables.upsert(spark, table, bars.with_month(latest.drop("fetched_at")), bars.BAR_KEY)
+    report("load_bars", table=table, **vars(stats))
+    return stats
 
 
 def daily_bars_load(spark: SparkSession, root: str) -> DataFrame:
@@ -132,6 +137,7 @@ def fan_out_load(
     requests = market.ticker_requests(spark, market.parse_tickers(tickers), start, end)
     fetched, statuses = market.fetch_bars(requests, provider)
     stats = load_bars(spark, table, fetched)
+    report("fan_out_load", **market.fetch_summary(statuses).first().asDict())
     return statuses, stats
 
 
@@ -188,6 +194,11 @@ def expire_bars(spark: SparkSession, table: str, cutoff: dt.date) -> None:
     tables.delete_where(spark, table, bars.expired_predicate(cutoff), scope=part == F.lit(month))
 
 
+def _trim_summary(stats: DataFrame) -> str:
+    found = stats.agg(F.count(F.lit(1)).alias("tickers"), F.sum("row_count").alias("rows")).first()
+    return f"{found['rows'] or 0} rows of {found['tickers']} tickers"
+
+
 def trim_retention(spark: SparkSession, table: str, days: int = RETENTION_DAYS) -> dict:
     """Per-ticker statistics, delete bars before the cutoff, statistics again.
 
@@ -200,7 +211,8 @@ def trim_retention(spark: SparkSession, table: str, days: int = RETENTION_DAYS)
     cutoff = None if latest is None else latest - dt.timedelta(days=days)
     if cutoff is not None:
         expire_bars(spark, table, cutoff)
-    after = bars.ticker_stats(spark.table(table))
+    after = tables.stage(bars.ticker_stats(spark.table(table)), "stats-after-trim")
+    report("trim_retention", table=table, cutoff=cutoff, **{k: _trim_summary(v) for k, v in (("before", before), ("after", after))})
     return {"before": before, "cutoff": cutoff, "after": after}
 
 

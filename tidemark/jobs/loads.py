@@ -13,6 +13,7 @@ from tidemark.functions import key_bucket, ntz, year_month
 from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
 from tidemark.operators.dedup import latest_per_key
+from tidemark.reporting import report
 from tidemark.sources import files
 from tidemark.sources.tables import read_table
 
@@ -185,7 +186,9 @@ def load_csv_folder(
         tables.merge(spark, table, batch, merge_key)
     else:
         raise ValueError(f"unknown disposition {disposition!r}")
-    return batch.count()
+    rows = batch.count()
+    report("load_csv_folder", table=table, rows=rows)
+    return rows
 
 
 def load_seed_tables(

@@ -13,6 +13,7 @@ from tidemark.jobs.common import fresh_namespace
 from tidemark.operators import tables
 from tidemark.plans import inference
 from tidemark.plans import threads as th
+from tidemark.reporting import report
 from tidemark.sources.tables import read_table
 
 STORE_SPLIT = dt.datetime(2024, 1, 1)
@@ -84,7 +85,9 @@ def store_threads(spark: SparkSession, table: str, messages: DataFrame) -> table
         partition_by=["bucket"],
     )
     bucketed = messages.withColumn("bucket", key_bucket(th.THREAD_KEY, BUCKETS))
-    return tables.upsert(spark, table, bucketed, th.MESSAGE_KEY)
+    stats = tables.upsert(spark, table, bucketed, th.MESSAGE_KEY)
+    report("store_threads", table=table, **vars(stats))
+    return stats
 
 
 def thread_rows(spark: SparkSession, table: str) -> DataFrame:

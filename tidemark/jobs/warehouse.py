@@ -402,6 +402,7 @@ def build_warehouse(
         "stg_customers", "stg_sellers", "stg_geolocation", "stg_orders",
         "stg_order_items", "stg_order_payments", "stg_order_reviews", "stg_products",
     ]
+    taken = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in staging}
     for name in staging:
         getattr(m, name).createOrReplaceTempView(name)
         m._cache[name] = spark.table(name)
@@ -454,6 +455,11 @@ def build_warehouse(
         "test", "model", "column_name",
         F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
     )
+    # The report no longer needs the views; names that the caller had used get their views back.
+    for name in staging:
+        spark.catalog.dropTempView(name)
+        if name in taken:
+            taken[name].createOrReplaceTempView(name)
     return report.withColumn("passed", F.col("failures") == 0)
 
 

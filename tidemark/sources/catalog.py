@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.reporting import report
+
 INVENTORY_SCHEMA = (
     "namespace string, table_name string, column_count int, first_fields string, row_count bigint"
 )
@@ -42,7 +44,9 @@ def catalog_inventory(
     for key in listed:
         cols = readable[key].columns if key in counts else None
         rows.append((*key, cols and len(cols), cols and ",".join(cols[:first_n]), counts.get(key)))
-    return spark.createDataFrame(rows, INVENTORY_SCHEMA)
+    inventory = spark.createDataFrame(rows, INVENTORY_SCHEMA)
+    report("catalog_inventory", **inventory_totals(inventory).first().asDict())
+    return inventory
 
 
 def _row_counts(tables: dict[tuple[str, str], DataFrame]) -> dict[tuple[str, str], int]:
@@ -84,5 +88,6 @@ def sql_preview(spark: SparkSession, table: str, n: int = 10) -> DataFrame:
 def row_preview(spark: SparkSession, table: str, n: int = 10) -> DataFrame:
     """The first ``n`` rows plus the table's total row count on each row."""
     df = spark.table(table)
+    report("row_preview", table=table, schema=df.schema.simpleString())
     total = df.agg(F.count(F.lit(1))).scalar()
     return df.limit(n).withColumn("row_count", total)
