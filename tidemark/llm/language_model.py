@@ -30,7 +30,7 @@ CONTEXTS = 1 << 16
 
 _SLICE = 2 << 20
 _SHARE = 2000
-_GROUP_WORDS = 1_000_000
+_GROUP_WORDS = 500_000
 _END = np.uint64(0x5D1F_92C3_77A4_0B6D)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SINGLY = 16
@@ -199,6 +199,12 @@ def _grouped_pairs(docs: DataFrame, split: np.ndarray, groups: int) -> DataFrame
     return pairs.groupBy("group").applyInArrow(gather, f"group long, {binary}, slices array<{part_type}>")
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The groups of a batch, of which only one at a time is copied: each takes some megabytes."""
+    for k in range(len(batch)):
+        yield batch.slice(k, 1).to_pylist()[0]
+
+
 def _learned(part: dict) -> np.ndarray:
     """Whether each pair of a slice belongs to a text to learn from."""
     sizes = _unpack(part["sizes"], np.uint32)
@@ -212,7 +218,7 @@ def _sweep(pairs: DataFrame, state: Seating, rounds: int) -> Seating:
         split = {"split_counts": np.zeros(len(state.split)), "split_customers": np.zeros(len(state.split))}
         single = dict.fromkeys(("tokens", "types", "customers", "tables", "once", "twice"), 0.0)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 group = _Group(row, state)
                 count = group.count.astype(np.float64)
                 tables, parent_tables = (count > 0) * 1.0, None
@@ -258,7 +264,7 @@ def _scores(pairs: DataFrame, state: Seating, burn_in: int, samples: int, id_typ
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 group = _Group(row, state)
                 chance, guests = np.zeros(len(group.count)), strength + state.context_customers[group.context]
                 passed_on = (strength + discount * state.context_tables[group.context]) / guests
@@ -304,7 +310,7 @@ def score_texts(
     ship_library(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     split, total = _split_words(rows)
-    groups = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // _GROUP_WORDS)
+    groups = max(8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // _GROUP_WORDS)
     pairs = stage(_grouped_pairs(rows, split, groups), "word-pairs")
     none = np.zeros(len(split))
     state = _sweep(pairs, Seating(split, none, none, np.zeros(CONTEXTS), np.zeros(CONTEXTS)), rounds=0)
