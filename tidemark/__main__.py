@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tidemark.jobs import bars, explore, inference, loads, sinks, threads, warehouse
+from tidemark.jobs import bars, explore, inference, loads, orders, sinks, threads, warehouse
 from tidemark.session import local_session
 
 MODULES = [bars, warehouse, loads, threads, explore, inference, sinks]
