@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from tidemark.jobs import bars, explore, inference, loads, orders, sinks, threads, warehouse
 from tidemark.session import local_session
 
-MODULES = [bars, warehouse, loads, threads, explore, inference, sinks]
+MODULES = [bars, warehouse, orders, loads, threads, explore, inference, sinks]
 
 
 def available_jobs() -> dict:
