@@ -8,7 +8,7 @@ executor costs no more than the step it was in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import queries
@@ -22,8 +22,8 @@ from tidemark.llm.staging import stage
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; those without any letter go."""
-    labelled = identify_language(docs, learn_prototypes(docs), lang_out="_lang", score_out="_score")
-    return labelled.where(F.col("_lang") != UNDETERMINED).select(*docs.columns)
+    labelled = identify_language(docs.select("text", F.struct(*docs.drop("text").columns).alias("row")), learn_prototypes(docs))
+    return labelled.where(F.col("lang_pred") != UNDETERMINED).select("text", "row.*").select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,19 +37,33 @@ def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
     A character that a removed passage cut in two goes as well.
     """
-    kept = remove_repeats(docs).where("size(spans) > 0").select(
-        F.col("id").alias("doc_id"), F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "").alias("_text"))
-    text = F.coalesce("_text", "text")
-    return (
-        docs.join(kept, "doc_id", "left").withColumn("text", text).where(F.col("_text").isNull() | (F.trim("_text") != ""))
-        .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
-    )
+    kept = remove_repeats(docs).where("size(spans) > 0").select("id", whole_characters(F.col("kept")).alias("rest"))
+    changed = docs.select("doc_id", F.struct("*").alias("row")).join(kept, F.col("doc_id") == F.col("id"), "left")
+    text = F.coalesce("rest", "row.text")
+    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return changed.where("rest is null or trim(rest) <> ''").select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+
+
+def whole_characters(content: Column) -> Column:
+    """UTF-8 bytes as text, without the bytes that are no whole character.
+
+    Spark marks such bytes with a replacement character. Those that the text had before are spelled with an escape meanwhile.
+    """
+    mark, escape = "\N{REPLACEMENT CHARACTER}", "\N{SUBSTITUTE}"
+    text = content.cast("string")
+    for old, new in ((escape, escape + "0"), (mark, escape + "1")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    text = F.make_valid_utf8(text)
+    for old, new in ((mark, ""), (escape + "1", mark), (escape + "0", escape)):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as a mix of their sources takes them."""
-    mixed = mix_sources(docs, queries.word_count(), queries.clean_share(), queries.rotating_shares(docs))
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    mixed = mix_sources(rows, queries.word_count(), queries.clean_share(), queries.rotating_shares(docs))
+    return mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
