@@ -28,7 +28,7 @@ from tidemark.session import ship_library
 
 CONTEXTS = 1 << 16
 
-_SLICE = 2 << 20
+_SLICE = 1 << 20
 _SHARE = 2000
 _GROUP_WORDS = 500_000
 _END = np.uint64(0x5D1F_92C3_77A4_0B6D)

@@ -99,7 +99,14 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _BLAN
 def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and for each text the number of words before it (with a last total)."""
     starts, ends, first = word_bounds(data, offsets)
-    return RollingHash(data, fold_case).ranges(starts, ends), first
+    hashes, at = np.empty(len(starts), _U), 0
+    while at < len(starts):
+        low = starts[at]
+        stop = max(int(np.searchsorted(ends, low + SLICE_BYTES, side="right")), at + 1)
+        part = RollingHash(data[low: ends[stop - 1]], fold_case)
+        hashes[at:stop] = part.ranges(starts[at:stop] - low, ends[at:stop] - low)
+        at = stop
+    return hashes, first
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
