@@ -9,6 +9,7 @@ import random
 import struct
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from tidemark.llm.suffixes import suffix_array
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokens import TextEncoder
 from tidemark.llm.url_rules import UrlRule, judge_urls
+from tidemark.llm.words import SLICE_BYTES, word_hashes
 
 SCHEMA = "doc_id long, text string, source string, file string, part string"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -263,3 +265,21 @@ def test_long_pieces_get_places_of_their_own(spark):
     rows = spark.createDataFrame([(1, 40_000), (2, 100), (3, 25_000), (4, 100)], "doc_id long, length long")
     spans = sorted((r.sequence_id, r.offset, r.offset + r.length) for r in pack(rows, 65_536).collect())
     assert all(b[0] > a[0] or b[1] == a[2] for a, b in zip(spans, spans[1:])) and max(s[2] for s in spans) <= 65_536
+
+
+def test_columns_named_like_inner_ones_survive(spark):
+    names = ["_key", "_name", "_epochs", "row", "rank", "part", "_size"]
+    docs = spark.range(50).selectExpr("id as doc_id", "concat('text ', id) as text", "'a' as source", *(f"id * {k + 2} as {c}" for k, c in enumerate(names)))
+    shares = spark.createDataFrame([("a", 1)], "source string, share int")
+    for out in (mix_sources(docs, F.lit(3), F.lit(1), shares), pack(docs.withColumn("length", F.col("doc_id") + 1), 64)):
+        assert all(r[c] == r.doc_id * (k + 2) for r in out.collect() for k, c in enumerate(names))
+        assert out.count() == 50
+
+
+def test_long_texts_hash_like_short_ones():
+    words = prose(4, 300_000)
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    hashes, first = word_hashes(data, np.array([0, len(data)]), fold_case=False)
+    alone = {w: word_hashes(np.frombuffer(w.encode(), np.uint8), np.array([0, len(w.encode())]), False)[0][0] for w in set(words)}
+    assert len(data) > SLICE_BYTES and first.tolist() == [0, len(words)]
+    assert hashes.tolist() == [alone[w] for w in words]

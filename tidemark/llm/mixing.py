@@ -53,14 +53,14 @@ def mix_sources(
     source is a source. Equal rows are taken equally often. The result depends on the rows and the seed only.
     An empty table stays empty.
     """
-    rows = docs.drop("size", "source_size", "target", "copies")
     drawn = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"), F.xxhash64(text_col))
     uniform = (F.shiftrightunsigned(drawn, 11).cast("double") + 0.5) / F.lit(float(1 << 53))
     weight = F.greatest(F.coalesce(quality.cast("double"), F.lit(1.0)), F.lit(1e-6))
     key = -F.log(uniform) / weight
-    own = {"size": size.cast("long"), "_key": key}
+    kept = docs.drop("size", "source_size", "target", "copies").columns
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(source_col).alias("source"), size.cast("long").alias("size"), key.alias("_key"))
 
-    keys = stage(rows.select(F.col(source_col).alias("source"), *(v.alias(k) for k, v in own.items())), "mix-keys")
+    keys = stage(rows.drop("row"), "mix-keys")
     keys = keys.withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * _RANGES))
     ranges = stage(keys.groupBy("source", "_range").agg(F.sum("size").alias("_size")), "mix-ranges")
     totals = ranges.groupBy("source").agg(F.sum("_size").alias("source_size"))
@@ -93,7 +93,6 @@ def mix_sources(
     place = F.floor((1 - F.exp(-F.col("_key"))) * _RANGES)
     chosen = F.coalesce((place < F.col("_last")) | ((place == F.col("_last")) & (F.col("_key") <= F.col("_end"))), F.lit(False))
     return (
-        rows.withColumns(own).join(cuts, F.col(source_col).eqNullSafe(F.col("_name")), "left")
-        .withColumn("copies", F.coalesce(F.col("_epochs"), F.lit(0)) + chosen.cast("int"))
-        .select(*rows.columns, "size", "source_size", "target", F.col("copies").cast("int").alias("copies"))
+        rows.join(cuts, same, "left")
+        .select("row.*", "size", "source_size", "target", (F.coalesce(F.col("_epochs"), F.lit(0)) + chosen.cast("int")).cast("int").alias("copies"))
     )

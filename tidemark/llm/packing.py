@@ -25,6 +25,8 @@ from tidemark.llm.staging import stage
 from tidemark.llm.tokens import TextEncoder
 from tidemark.session import ship_library
 
+_TEXTS = 1000
+
 
 def token_pieces(
     docs: DataFrame, tokenizer: str, capacity: int, end_id: int, words_apart: bool = False,
@@ -40,7 +42,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer, words_apart)
-        for batch in batches:
+        for batch in (b.slice(k, _TEXTS) for b in batches for k in range(0, len(b), _TEXTS)):
             rows, pieces, starts, lengths, parts = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 ids = encoder.encode(text.as_py()) + end
@@ -125,26 +127,25 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     output are replaced. An empty table stays empty. A length outside the range or null is an error.
     """
     ship_library(pieces.sparkSession)
-    rows = pieces.drop("sequence_id", "offset", "_part", "_rank", "_before")
-    at = rows.columns.index("length")
+    rows = pieces.select(F.col("length").cast("long").alias("length"), F.struct(*pieces.drop("sequence_id", "offset").columns).alias("row"))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             ranks = []
-            for length in batch.column(at).to_pylist():
+            for length in batch.column(0).to_pylist():
                 if length is None or not 1 <= length <= capacity:
                     raise ValueError(f"a piece has length {length}; 1 to {capacity} are possible")
                 ranks.append(seen[length])
                 seen[length] += 1
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([part] * len(batch), pa.int32()), pa.array(ranks, pa.int64())],
-                names=[*batch.schema.names, "_part", "_rank"],
+                names=["length", "row", "part", "rank"],
             )
 
-    schema = rows.withColumns({"_part": F.lit(0), "_rank": F.lit(0).cast("long")}).schema
+    schema = rows.withColumns({"part": F.lit(0), "rank": F.lit(0).cast("long")}).schema
     numbered = stage(rows.mapInArrow(number, schema), "pieces")
-    by_part = stage(numbered.groupBy("_part", "length").agg(F.count("*").alias("n")), "piece-counts")
+    by_part = stage(numbered.groupBy("part", "length").agg(F.count("*").alias("n")), "piece-counts")
     histogram = {r.length: r.n for r in by_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots = _slots(plan_sequences(histogram, capacity))
     shift = 1 << 40
@@ -152,17 +153,16 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length = batch.column(at).to_numpy(zero_copy_only=False).astype(np.int64)
-            rank = batch.column(len(batch.schema) - 1).to_numpy(zero_copy_only=False)
+            length, rank = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 2))
             slot = slots[np.searchsorted(firsts, length * shift + rank, side="right") - 1]
             turn = rank - slot[:, 1]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(slot[:, 2] + turn // slot[:, 3]), pa.array(slot[:, 4] + turn % slot[:, 3] * length)],
-                names=[*batch.schema.names[:-1], "sequence_id", "offset"],
+                [batch.column(1), pa.array(slot[:, 2] + turn // slot[:, 3]), pa.array(slot[:, 4] + turn % slot[:, 3] * length)],
+                names=["row", "sequence_id", "offset"],
             )
 
-    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = by_part.select("_part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
-    ranked = numbered.join(bases, ["_part", "length"]).select(*rows.columns, (F.col("_before") + F.col("_rank")).alias("_rank"))
-    schema = rows.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-    return ranked.mapInArrow(place, schema)
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = by_part.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    ranked = numbered.join(bases, ["part", "length"]).select("length", "row", (F.col("before") + F.col("rank")).alias("rank"))
+    schema = rows.select("row", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
+    return ranked.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
