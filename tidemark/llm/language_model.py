@@ -31,6 +31,7 @@ CONTEXTS = 1 << 16
 _SLICE = 1 << 20
 _SHARE = 2000
 _GROUP_WORDS = 500_000
+_FILE_GROUPS = 4
 _END = np.uint64(0x5D1F_92C3_77A4_0B6D)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SINGLY = 16
@@ -311,11 +312,12 @@ def score_texts(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     split, total = _split_words(rows)
     groups = max(8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // _GROUP_WORDS)
-    pairs = stage(_grouped_pairs(rows, split, groups), "word-pairs")
+    pairs = stage(_grouped_pairs(rows, split, groups), "word-pairs", _FILE_GROUPS)
     none = np.zeros(len(split))
-    state = _sweep(pairs, Seating(split, none, none, np.zeros(CONTEXTS), np.zeros(CONTEXTS)), rounds=0)
+    learned = pairs.select("group", "words", "pair_word", "pair_context", "pair_count")
+    state = _sweep(learned, Seating(split, none, none, np.zeros(CONTEXTS), np.zeros(CONTEXTS)), rounds=0)
     for _ in range(sweeps):
-        state = _sweep(pairs, state, rounds=2)
+        state = _sweep(learned, state, rounds=2)
     scored = _scores(pairs, state, burn_in=2, samples=samples, id_type=rows.schema["id"].dataType.simpleString())
     share = float(np.log10(state.tokens + 0.5 * (state.types + 1)))
     return scored.select(
