@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from tidemark.functions import day_of, fixed_decimals, nan_to_null
+from tidemark.operators.numbering import number_rows
 from tidemark.operators.rolling import (
     rolling_mean_col,
     rolling_slope_col,
@@ -208,13 +209,11 @@ def indicator_line(df: DataFrame) -> DataFrame:
 def indicator_prompts(indicators: DataFrame, tickers_per_prompt: int = 50) -> DataFrame:
     """Lines sorted by ticker, cut in order into prompts of bounded size.
 
-    The group number comes from a global row number; only the ticker and line
-    columns take part, one row per ticker of one day, and each prompt gathers
-    at most ``tickers_per_prompt`` lines.
+    Lines are numbered in ranges of tickers, so no task sorts them all, and each
+    prompt gathers at most ``tickers_per_prompt`` lines.
     """
-    lines = indicator_line(indicators)
-    seq = F.row_number().over(Window.orderBy("ticker")) - 1
-    grouped = lines.withColumn("_seq", seq).withColumn(
+    lines = number_rows(indicator_line(indicators), ["ticker"], "_seq")
+    grouped = lines.withColumn(
         "prompt_no", (F.floor(F.col("_seq") / tickers_per_prompt) + 1).cast("int")
     )
     gathered = grouped.groupBy("prompt_no").agg(

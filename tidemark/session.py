@@ -54,6 +54,19 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tidemark/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def arrow_uri(uri: str) -> str:
+    """A Spark path as PyArrow spells it: Hadoop's connectors for S3 have schemes of their own."""
+    scheme, mark, rest = uri.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else uri
+
+
+def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
+    """PyArrow's file system for a Spark path, and the path in it."""
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+    return pafs.FileSystem.from_uri(arrow_uri(uri)) if "://" in uri else (pafs.LocalFileSystem(), uri)
+
+
 def fresh_name(prefix: str) -> str:
     """A catalog-safe identifier that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
@@ -103,12 +116,7 @@ def ship_package(spark: SparkSession, package: ModuleType) -> None:
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     target = f"{run_dir(spark, 'py')}/{package.__name__.split('.')[0]}.zip"
-    if target.startswith("file:"):
-        fs, path = pafs.LocalFileSystem(), "/" + target[len("file:"):].lstrip("/")
-    elif "://" in target:
-        fs, path = pafs.FileSystem.from_uri(target)
-    else:
-        fs, path = pafs.LocalFileSystem(), target
+    fs, path = file_system(target)
     fs.create_dir(os.path.dirname(path), recursive=True)
     with fs.open_output_stream(path) as out:
         out.write(buffer.getvalue())
