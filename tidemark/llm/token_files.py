@@ -27,18 +27,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tokens import TextEncoder
-from tidemark.session import ship_library
-
-
-def _locate(uri: str) -> tuple[pafs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
-    return pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)
+from tidemark.session import file_system, ship_library
 
 
 def _mapped(uri: str, dtype: np.dtype) -> np.ndarray:
     """A file as an array: memory-mapped on a mounted file system, read otherwise."""
-    fs, path = _locate(uri)
+    fs, path = file_system(uri)
     if fs.get_file_info(path).size == 0:
         return np.zeros(0, dtype)
     if isinstance(fs, pafs.LocalFileSystem):
@@ -59,7 +53,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     ship_library(spark)
-    fs, folder = _locate(path)
+    fs, folder = file_system(path)
     for part in ("ids", "offsets"):
         fs.create_dir(f"{folder}/{part}", recursive=True)
 
@@ -69,7 +63,7 @@ def write_token_files(
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}"
         offsets, end = [0], np.array([end_id], dtype).tobytes()
-        out, target = _locate(path)
+        out, target = file_system(path)
         first = next(batches, None)
         if first is None:
             return
