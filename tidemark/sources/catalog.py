@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.reporting import report
@@ -12,6 +13,9 @@ from tidemark.reporting import report
 INVENTORY_SCHEMA = (
     "namespace string, table_name string, column_count int, first_fields string, row_count bigint"
 )
+SCHEMA_REPORT_SCHEMA = (
+    "namespace string, table_name string, position int, column_name string, data_type string, row_count bigint, null_rows bigint"
+)
 
 
 def scan_table(spark: SparkSession, name: str, namespace: str = "default") -> DataFrame:
@@ -49,21 +53,50 @@ def catalog_inventory(
     return inventory
 
 
+def schema_report(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFrame:
+    """One row per top-level column of the given tables (namespace, table): its place, type, and how many rows lack it.
+
+    Each table is read once, for all its columns; one row per table reaches the driver. A table that cannot be read is
+    named in the log and has no rows here. Totals are logged, too.
+    """
+    readable = {}
+    for ns, table in sorted(set(tables)):
+        try:
+            readable[ns, table] = spark.table(f"{ns}.{table}")
+        except Exception:
+            continue
+    facts = _measured(readable, lambda df: df.agg(
+        F.count(F.lit(1)).alias("n"), F.array(*(F.count_if(df[f"`{c}`"].isNull()) for c in df.columns)).alias("nulls")))
+    rows = [
+        (*key, place, field.name, field.dataType.simpleString(), fact["n"], nulls)
+        for key, fact in sorted(facts.items())
+        for place, (field, nulls) in enumerate(zip(readable[key].schema.fields, fact["nulls"]), 1)
+    ]
+    report(
+        "schema_report", namespaces=len({ns for ns, _ in facts}), tables=len(facts), columns=len(rows),
+        rows=sum(f["n"] for f in facts.values()), unreadable=[".".join(k) for k in sorted(set(tables) - set(facts))])
+    return spark.createDataFrame(rows, SCHEMA_REPORT_SCHEMA)
+
+
 def _row_counts(tables: dict[tuple[str, str], DataFrame]) -> dict[tuple[str, str], int]:
-    """Rows of each table that can be read: in one job, or one by one if that fails."""
+    """Rows of each table that can be read."""
+    return {k: r["n"] for k, r in _measured(tables, lambda df: df.agg(F.count(F.lit(1)).alias("n"))).items()}
+
+
+def _measured(
+    tables: dict[tuple[str, str], DataFrame], measure: Callable[[DataFrame], DataFrame]
+) -> dict[tuple[str, str], Row]:
+    """One row of measures for each table that can be read: in one job, or one by one if that fails."""
     if not tables:
         return {}
     keys = list(tables)
-    counts = [
-        tables[key].agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-        for i, key in enumerate(keys)
-    ]
+    measures = [measure(tables[key]).withColumn("i", F.lit(i)) for i, key in enumerate(keys)]
     try:
-        return {keys[r["i"]]: r["n"] for r in reduce(DataFrame.unionByName, counts).collect()}
+        return {keys[r["i"]]: r for r in reduce(DataFrame.unionByName, measures).collect()}
     except Exception:
         if len(keys) == 1:
             return {}
-        return {k: n for key in keys for k, n in _row_counts({key: tables[key]}).items()}
+        return {k: r for key in keys for k, r in _measured({key: tables[key]}, measure).items()}
 
 
 def inventory_totals(inventory: DataFrame) -> DataFrame:
