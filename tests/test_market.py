@@ -98,3 +98,20 @@ def test_paged_api_follows_links_and_fails_whole(spark):
                                    "entity string, url string")
     with pytest.raises(Exception):
         paged_api.read_pages(broken, Pages()).count()
+
+
+def test_daily_run_fetches_yesterday_and_trims(spark):
+    table = f"{fresh_namespace(spark, 'market')}.bars"
+    schema = "ticker string, date string, open double, close double, volume long, fetched_at timestamp_ntz"
+    def bar(ticker, date, close, hour):
+        return ticker, date, 1.0, close, 5, dt.datetime(2024, 6, 15, hour)
+    stored = [bar("A", "2024-05-01", 1.0, 1), bar("A", "2024-06-14", 1.0, 1), bar("B", "2024-06-10", 1.0, 1)]
+    offered = [bar("A", "2024-06-14", 2.0, 3), bar("A", "2024-06-13", 9.0, 3), bar("A", "2024-06-15", 9.0, 3)]
+    bar_jobs.load_bars(spark, table, spark.createDataFrame(stored, schema))
+    provider = market.TableBarProvider(spark.createDataFrame(offered, schema))
+    tickers = spark.createDataFrame([("A",), ("B",), ("A",), (None,)], "ticker string")
+    for _ in range(2):
+        statuses = bar_jobs.daily_run(spark, table, tickers, provider, dt.date(2024, 6, 15), days=31)
+        assert sorted((r.ticker, r.status) for r in statuses.collect()) == [("A", "ok"), ("B", "failed")]
+        rows = spark.table(table).select("ticker", "date", "close").collect()
+        assert sorted(map(tuple, rows)) == [("A", "2024-06-14", 2.0), ("B", "2024-06-10", 1.0)]

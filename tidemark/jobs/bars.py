@@ -228,6 +228,25 @@ def bars_retention_trim(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table).select(*source.columns)
 
 
+def daily_run(
+    spark: SparkSession, table: str, tickers: DataFrame, provider, today: dt.date,
+    start: dt.date | None = None, end: dt.date | None = None, days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """The scheduled run: fetches the bars of ``[start, end)``, upserts them and trims the table. Returns each ticker's fetch status.
+
+    The window defaults to yesterday, and to one day where only its start is given. A ticker without a bar in it keeps its
+    older ones. Running it again for the same day changes nothing.
+    """
+    start = start or today - dt.timedelta(days=1)
+    end = end or start + dt.timedelta(days=1)
+    requests = tickers.select("ticker").where("ticker is not null").distinct().withColumns({"start": F.lit(start), "end": F.lit(end)})
+    fetched, statuses = market.fetch_bars(requests, provider)
+    load_bars(spark, table, fetched)
+    trim_retention(spark, table, days)
+    report("daily_run", start=start, end=end, **market.fetch_summary(statuses).first().asDict())
+    return statuses
+
+
 def table_create_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """Creating the bars table twice over existing rows leaves it untouched."""
     table = f"{fresh_namespace(spark, 'market')}.bars"
