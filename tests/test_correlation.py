@@ -43,3 +43,11 @@ def test_correlations_match_brute_force(spark, per_block):
             else:
                 assert row.correlation == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9)
     assert len(got) == expected > 20
+
+
+def test_a_pair_leaves_its_task_as_its_result(spark):
+    """Sums per pair and stretch of days are not rows: their number would grow with the square of the tickers, times the days."""
+    rows = [("A", dt.date(2024, 1, 1), 1.0), ("B", dt.date(2024, 1, 1), 2.0)]
+    result = return_correlation(spark.createDataFrame(rows, "ticker string, day date, close double"))
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("FlatMapGroupsInArrow")

@@ -1,25 +1,23 @@
 """Correlation of the daily returns of every pair of tickers.
 
-Returns are laid out as matrices of up to about ``TICKERS`` tickers and ``DAYS`` days. For two such blocks of the same days, six matrix
-products give the sums that a correlation needs, for all their pairs at once, and the sums of all days are then added
-up. No row is formed per pair and day.
+Tickers are dealt into parts of about ``TICKERS``. For two parts at a time, the returns are laid out as matrices of up to
+``DAYS`` days, and six matrix products give the sums that a correlation needs, for all their pairs at once. The sums of
+further days are added in place, so a pair leaves its task once, as its result. A task holds two parts, whatever the
+number of tickers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import ship_library
 
-TICKERS = 256
-DAYS = 64
-
-SUMS = ["n", "x", "y", "xx", "yy", "xy"]
+TICKERS = 512
+DAYS = 512
 
 
 def daily_returns(current: DataFrame) -> DataFrame:
@@ -29,61 +27,71 @@ def daily_returns(current: DataFrame) -> DataFrame:
     return closes.where(F.col("before") != 0).select("ticker", "day", (F.col("close") / F.col("before") - 1).alias("change"))
 
 
-def _matrix(cells: list[dict], days: dict) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The tickers of a block, whether each has a return per day, and those returns (0 for none)."""
-    tickers = sorted({c["ticker"] for c in cells})
-    row = {t: k for k, t in enumerate(tickers)}
-    known, values = np.zeros((len(tickers), len(days))), np.zeros((len(tickers), len(days)))
-    for c in cells:
-        known[row[c["ticker"]], days[c["day"]]] = 1
-        values[row[c["ticker"]], days[c["day"]]] = c["change"]
-    return tickers, known, values
-
-
-def pair_sums(blocks: DataFrame) -> DataFrame:
-    """Per pair of tickers of the two blocks in a row: common days and the sums of returns, squares and products over them."""
-    ship_library(blocks.sparkSession)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                days = {d: k for k, d in enumerate(sorted({c["day"] for c in row["left"] + row["right"]}))}
-                (a, known_a, x), (b, known_b, y) = _matrix(row["left"], days), _matrix(row["right"], days)
-                sums = [known_a @ known_b.T, x @ known_b.T, known_a @ y.T, x**2 @ known_b.T, known_a @ (y**2).T, x @ y.T]
-                # In a block paired with itself each pair appears twice, elsewhere once and in any order.
-                met = (sums[0] > 0) & (np.array(a)[:, None] < np.array(b) if row["same"] else True)
-                i, j = np.nonzero(met)
-                swap = np.array(a, object)[i] > np.array(b, object)[j]
-                first, second = np.where(swap, np.array(b, object)[j], np.array(a, object)[i]), np.where(swap, np.array(a, object)[i], np.array(b, object)[j])
-                found = dict(zip(SUMS, (s[i, j] for s in sums)))
-                for p, q in (("x", "y"), ("xx", "yy")):
-                    found[p], found[q] = np.where(swap, found[q], found[p]), np.where(swap, found[p], found[q])
-                yield pa.RecordBatch.from_pydict({
-                    "ticker_a": pa.array(first, pa.string()), "ticker_b": pa.array(second, pa.string()), **{k: pa.array(v) for k, v in found.items()}})
-
-    return blocks.mapInArrow(multiply, "ticker_a string, ticker_b string, " + ", ".join(f"{s} double" for s in SUMS))
-
-
-def return_correlation(current: DataFrame, tickers_per_block: int = TICKERS) -> DataFrame:
+def _cells(series: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, day and return of every return of the tickers in ``series``, returns taken around their ticker's mean.
+
+    Around their mean, sums of squares keep their precision.
+    """
+    row = np.repeat(np.arange(len(series)), pc.list_value_length(series["days"]).to_numpy())
+    change = pc.list_flatten(series["changes"]).to_numpy()
+    usual = np.bincount(row, change, len(series)) / np.maximum(np.bincount(row, minlength=len(series)), 1)
+    return row, pc.list_flatten(series["days"]).to_numpy(), change - usual[row]
+
+
+def _sums(left: pa.Table, right: pa.Table) -> list[np.ndarray]:
+    """For every ticker of ``left`` and of ``right``: common days, and the sums of both returns, squares and products over them."""
+    sides = [(len(side), *_cells(side)) for side in (left, right)]
+    days = np.intersect1d(sides[0][2], sides[1][2])
+    total = [np.zeros((len(left), len(right))) for _ in range(6)]
+    for first in range(0, len(days), DAYS):
+        some, laid = days[first : first + DAYS], []
+        for size, row, day, change in sides:
+            column = np.minimum(np.searchsorted(some, day), len(some) - 1)
+            met = some[column] == day
+            known, values = np.zeros((size, len(some))), np.zeros((size, len(some)))
+            known[row[met], column[met]] = 1
+            values[row[met], column[met]] = change[met]
+            laid += [known, values]
+        known_x, x, known_y, y = laid
+        for k, (a, b) in enumerate([(known_x, known_y), (x, known_y), (known_x, y), (x**2, known_y), (known_x, y**2), (x, y)]):
+            total[k] += a @ b.T
+    return total
+
+
+def _correlate(key: tuple, series: pa.Table) -> pa.Table:
+    """Common days and correlation of each pair of tickers of the two parts in ``key``."""
+    i, j = (k.as_py() for k in key)
+    left, right = series.filter(pc.equal(series["part"], i)), series.filter(pc.equal(series["part"], j))
+    n, x, y, xx, yy, xy = _sums(left, right)
+    a, b = (side["ticker"].to_numpy().astype(object) for side in (left, right))
+    # In a part paired with itself each pair appears twice, elsewhere once and in any order.
+    p, q = np.nonzero((n > 0) & (a[:, None] < b if i == j else True))
+    n, x, y, xx, yy, xy = (s[p, q] for s in (n, x, y, xx, yy, xy))
+    spread_x, spread_y = n * xx - x * x, n * yy - y * y
+    # Equal returns leave only rounding errors.
+    varies = (n >= 2) & (spread_x > 1e-12 * n * xx) & (spread_y > 1e-12 * n * yy)
+    raw = (n * xy - x * y) / np.sqrt(np.where(varies, spread_x * spread_y, 1))
+    swap = a[p] > b[q]
+    return pa.table({
+        "ticker_a": pa.array(np.where(swap, b[q], a[p]), pa.string()),
+        "ticker_b": pa.array(np.where(swap, a[p], b[q]), pa.string()),
+        "common_days": pa.array(n.astype("int64")),
+        "correlation": pa.array(np.clip(raw, -1, 1), mask=~varies),
+    })
+
+
+def return_correlation(current: DataFrame, tickers_per_part: int = TICKERS) -> DataFrame:
     """``common_days`` and the Pearson ``correlation`` of the returns of every two tickers that have one on a common day.
 
     The correlation is null with fewer than two common days or where a ticker's returns are all equal over them.
     """
-    changes = daily_returns(current)
-    usual = changes.groupBy("ticker").agg(F.avg("change").alias("usual"))
-    # Around their mean, sums of squares keep their precision.
-    centred = changes.join(usual, "ticker").withColumn("change", F.col("change") - F.col("usual"))
-    count = usual.agg(F.greatest(F.ceil(F.count(F.lit(1)) / tickers_per_block), F.lit(1)).alias("blocks"))
-    placed = centred.withColumn("part", F.pmod(F.xxhash64("ticker"), count.scalar())).withColumn("days", F.floor(F.unix_date("day") / DAYS))
-    blocks = placed.groupBy("days", "part").agg(F.collect_list(F.struct("ticker", "day", "change")).alias("cells"))
-    left = blocks.select("days", F.col("part").alias("i"), F.col("cells").alias("left"))
-    right = blocks.select("days", F.col("part").alias("j"), F.col("cells").alias("right"))
-    met = left.join(right, "days").where("i <= j").select("left", "right", (F.col("i") == F.col("j")).alias("same"))
-    total = pair_sums(met).groupBy("ticker_a", "ticker_b").agg(*[F.sum(s).alias(s) for s in SUMS])
-    n = F.col("n")
-    spread = {s: n * F.col(s * 2) - F.col(s) * F.col(s) for s in "xy"}
-    # Equal returns leave only rounding errors.
-    varies = (n >= 2) & (spread["x"] > 1e-12 * n * F.col("xx")) & (spread["y"] > 1e-12 * n * F.col("yy"))
-    raw = (n * F.col("xy") - F.col("x") * F.col("y")) / F.sqrt(spread["x"] * spread["y"])
-    bounded = F.greatest(F.least(raw, F.lit(1.0)), F.lit(-1.0))
-    return total.select("ticker_a", "ticker_b", n.cast("long").alias("common_days"), F.when(varies, bounded).alias("correlation"))
+    ship_library(current.sparkSession)
+    changes = daily_returns(current).where("ticker is not null and day is not null")
+    returns = F.collect_list(F.struct(F.unix_date("day").alias("day"), "change"))
+    series = changes.groupBy("ticker").agg(returns.alias("r")).select("ticker", F.col("r.day").alias("days"), F.col("r.change").alias("changes"))
+    count = changes.agg(F.greatest(F.ceil(F.count_distinct("ticker") / tickers_per_part), F.lit(1)).alias("parts"))
+    placed = series.withColumn("parts", count.scalar()).withColumn("part", F.pmod(F.xxhash64("ticker"), "parts"))
+    # Every part meets every other one, and itself.
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    pairs = met.select(F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "ticker", "days", "changes")
+    return pairs.groupBy("i", "j").applyInArrow(_correlate, "ticker_a string, ticker_b string, common_days long, correlation double")
