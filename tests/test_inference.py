@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +78,13 @@ def test_score_images_in_batches(spark):
     got = {r["path"]: r["probs"] for r in inf.score_images(files, Sizes, batch_size=3).collect()}
     assert got["f4"] == pytest.approx([0.4, 0.6])
     assert len(got) == 7
+
+
+def test_batches_are_slices_of_the_incoming_rows():
+    """A model's batch must not cost the memory of all rows that arrive with it."""
+    batches = [pa.record_batch({"text": pa.array([f"{b}-{k}" for k in range(n)], pa.string())}) for b, n in enumerate((100_000, 3, 0, 5))]
+    before = pa.total_allocated_bytes()
+    cut = list(inf._batched(iter(batches), 16))
+    assert pa.total_allocated_bytes() - before < batches[0].nbytes / 10
+    assert {len(t) for t in cut[:-1]} == {16} and len(cut[-1]) == 100_008 % 16
+    assert [t for c in cut for t in c["text"].to_pylist()] == [t for b in batches for t in b["text"].to_pylist()]

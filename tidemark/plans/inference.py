@@ -2,7 +2,7 @@
 
 Class scores are handled with Spark's higher-order functions (softmax, top-n,
 labels), so they stay in the JVM. Models run in Python workers through
-``mapInPandas``: each task builds the model once from a picklable factory and
+``mapInArrow``: each task builds the model once from a picklable factory and
 feeds it fixed-size batches, so results do not depend on how Spark cuts
 partitions. A batch that raises is retried row by row; a row that still fails
 gets null outputs and its error text, and the job goes on.
@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -112,20 +112,22 @@ def label_classes(top: Column, names: Callable[[Column], Column] = class_name, w
 # ---------------------------------------------------------------- model calls
 
 
-def _batched(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    """Re-cuts Arrow batches into batches of exactly ``size`` rows (the last smaller)."""
-    pending: list[pd.DataFrame] = []
-    count = 0
-    for f in frames:
-        pending.append(f)
-        count += len(f)
-        while count >= size:
-            joined = pd.concat(pending, ignore_index=True)
-            yield joined.iloc[:size].copy()
-            rest = joined.iloc[size:].copy()
-            pending, count = ([rest] if len(rest) else []), len(rest)
-    if count:
-        yield pd.concat(pending, ignore_index=True)
+def _batched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Re-cuts Arrow batches into tables of exactly ``size`` rows (the last smaller).
+
+    Only slices leave here, so no more than ``size`` rows become Python objects at a time.
+    """
+    pending = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        if pending is not None:
+            rows = pa.concat_tables([pending, rows])
+        whole = len(rows) - len(rows) % size
+        for start in range(0, whole, size):
+            yield rows.slice(start, size)
+        pending = rows.slice(whole) if whole < len(rows) else None
+    if pending is not None:
+        yield pending
 
 
 def _call(model: Callable, inputs: list, **kwargs) -> tuple[list, list]:
@@ -149,34 +151,39 @@ def _call(model: Callable, inputs: list, **kwargs) -> tuple[list, list]:
 
 def _map_model(
     df: DataFrame,
-    to_input: Callable[[pd.DataFrame], list],
-    from_output: Callable[[list], dict],
+    input_col: str,
+    to_input: Callable[[object], object],
+    from_output: Callable[[list], dict[str, pa.Array]],
     out_fields: list[StructField],
     factory: ModelFactory,
     batch_size: int,
     **kwargs,
 ) -> DataFrame:
-    """Adds the model's output columns (and ``error``) to each row of ``df``."""
+    """Adds the model's output columns (and ``error``) to each row of ``df``.
+
+    The other columns pass through as Arrow data.
+    """
     in_schema = df.schema
     taken = {f.name.lower() for f in in_schema.fields}
     added = [f for f in out_fields if f.name.lower() not in taken]
     schema = StructType([*in_schema.fields, *added])
     if "error" not in taken:
         schema = schema.add("error", StringType())
+    position = df.columns.index(input_col)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = factory()
-        for batch in _batched(frames, batch_size):
-            outs, errs = _call(model, to_input(batch), **kwargs)
+        for rows in _batched(batches, batch_size):
+            outs, errs = _call(model, [to_input(v) for v in rows.column(position).to_pylist()], **kwargs)
             cols = from_output(outs)
             for f in added:
-                batch[f.name] = cols[f.name]
+                rows = rows.append_column(f.name, cols[f.name])
             if "error" not in taken:
-                batch["error"] = errs
-            yield batch[[f.name for f in schema.fields]]
+                rows = rows.append_column("error", pa.array(errs, pa.string()))
+            yield from rows.combine_chunks().to_batches()
 
     ship_library(df.sparkSession)
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def enrich_text(
@@ -195,17 +202,16 @@ def enrich_text(
     """
     fields = [StructField("label", StringType()), StructField("score", FloatType())]
 
-    def to_input(b: pd.DataFrame) -> list:
-        texts = ["" if t is None else str(t) for t in b[field]]
-        return texts if max_chars is None else [t[:max_chars] for t in texts]
+    def to_input(text: object) -> str:
+        return "" if text is None else str(text)[:max_chars]
 
     def from_output(outs: list) -> dict:
         return {
-            "label": [o["label"] if o else None for o in outs],
-            "score": [float(o["score"]) if o else None for o in outs],
+            "label": pa.array([o["label"] if o else None for o in outs], pa.string()),
+            "score": pa.array([float(o["score"]) if o else None for o in outs], pa.float32()),
         }
 
-    return _map_model(df, to_input, from_output, fields, factory, batch_size)
+    return _map_model(df, field, to_input, from_output, fields, factory, batch_size)
 
 
 def complete_chats(
@@ -217,17 +223,14 @@ def complete_chats(
 ) -> DataFrame:
     """One ``reply`` per chat (an array of {role, content}), at most ``max_tokens`` new tokens."""
 
-    def to_input(b: pd.DataFrame) -> list:
-        return [
-            [{"role": m["role"], "content": m["content"] or ""} for m in (msgs if msgs is not None else [])]
-            for msgs in b[messages_col]
-        ]
+    def to_input(messages: list[dict] | None) -> list[dict]:
+        return [{"role": m["role"], "content": m["content"] or ""} for m in messages or []]
 
     def from_output(outs: list) -> dict:
-        return {"reply": outs}
+        return {"reply": pa.array(outs, pa.string())}
 
     return _map_model(
-        df, to_input, from_output, [StructField("reply", StringType())], factory, batch_size,
+        df, messages_col, to_input, from_output, [StructField("reply", StringType())], factory, batch_size,
         max_tokens=max_tokens,
     )
 
@@ -258,10 +261,11 @@ def score_images(
     """
     fields = [StructField("probs", ArrayType(FloatType()))]
 
-    def to_input(b: pd.DataFrame) -> list:
-        return [b"" if c is None else bytes(c) for c in b[content_col]]
+    def to_input(content: bytes | None) -> bytes:
+        return content or b""
 
     def from_output(outs: list) -> dict:
-        return {"probs": [None if o is None else np.asarray(o, dtype="float32").tolist() for o in outs]}
+        probs = [None if o is None else np.asarray(o, dtype="float32") for o in outs]
+        return {"probs": pa.array(probs, pa.list_(pa.float32()))}
 
-    return _map_model(files, to_input, from_output, fields, factory, batch_size)
+    return _map_model(files, content_col, to_input, from_output, fields, factory, batch_size)
