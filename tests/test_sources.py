@@ -161,3 +161,18 @@ def test_replace_seeds_points_tables_at_the_new_set(spark):
     archives.replace_seeds(archives.read_zipped_csv(spark, [second]), d, ns)
     assert sorted(tuple(r) for r in spark.table(f"{ns}.x").collect()) == [("3", "4"), ("5", "6")]
     assert sorted(tuple(r) for r in spark.read.option("header", True).csv(old).collect()) == [("1", "2")]
+
+
+def test_large_csv_is_cut_between_records(spark, tmp_path):
+    # Made-up rows with line breaks and quotes inside values.
+    rows = [(k, f'a "{k}"\nb,\n' * (k % 4) + "é", k / 4) for k in range(300)]
+    lines = ['"' + t.replace('"', '""') + '"' for _, t, _ in rows]
+    path = tmp_path / "notes.csv"
+    path.write_text('id,"the\ntext",share\n' + "".join(f"{k},{t},{x}\n" for (k, _, x), t in zip(rows, lines)), encoding="utf-8")
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("inferSchema", True)
+    for size in (700, 3000):
+        paths = files.csv_pieces(spark, str(path), size)
+        pieces = reader.csv(paths)
+        assert len(pieces.inputFiles()) == -(-path.stat().st_size // size)
+        assert sorted(tuple(r) for r in pieces.collect()) == rows
+    assert files.csv_pieces(spark, str(path)) == [str(path)]
