@@ -119,3 +119,14 @@ def test_bars_to_long_truncates_volume(spark):
     )
     got = sorted(tuple(r) for r in bars.bars_to_long(wide, ["A", "B"]).collect())
     assert got == [("A", "2024-01-02", 1.0, 2.0, 10), ("B", "2024-01-03", 5.0, None, -3)]
+
+
+def test_bars_to_long_takes_many_tickers(spark):
+    tickers = ["BRK.B", "O'N`L\\", *(f"T{k}" for k in range(400))]
+    names = [f"{t}_{kind}".replace("`", "``") for t in tickers for kind in ("open", "close", "volume")]
+    values = ", ".join(f"{float(k)}D `{name}`" if k % 6 < 3 else f"double('nan') `{name}`" for k, name in enumerate(names))
+    long = bars.bars_to_long(spark.sql(f"select date'2024-01-02' as date, {values}"), tickers)
+    assert sorted(map(tuple, long.collect())) == sorted(
+        (t, "2024-01-02", 3.0 * k, 3.0 * k + 1, 3 * k + 2) for k, t in enumerate(tickers) if k % 2 == 0)
+    # With a filter on the rows, planning time grows with the square of the number of columns.
+    assert "Filter" not in long._jdf.queryExecution().optimizedPlan().toString().replace("filter(", "")
