@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from tidemark.llm.phrases import frequent_partitions, mine_phrases
+from tidemark.llm.phrases import frequent_partitions, mine_phrases, route_phrases
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n long"
 
@@ -56,6 +56,13 @@ def test_phrases_match_plain_counting(spark):
     assert mine_phrases(docs.where("false")).count() == 0
 
 
+def test_routed_rows_do_not_grow_with_the_groups(spark):
+    docs = spark.createDataFrame([(["en", "de"][k % 2], " ".join(f"w{k * j % 9973}" for j in range(400))) for k in range(60)], "lang string, text string")
+    few, many = (route_phrases(docs, 2, groups) for groups in (8, 1024))
+    assert few.count() == many.count()
+    assert few.selectExpr("sum(aggregate(runs, 0, (a, b) -> a + b)) = sum(size(counts))").first()[0]
+
+
 def test_only_heavy_equal_partitions_are_found():
     rng = np.random.default_rng(5)
     keys = rng.integers(0, 6, (3, 4000)).astype(np.uint64)

@@ -10,7 +10,8 @@ without punctuation or line end. The pointers are counted for each length of phr
    size of a partition that is equal in all words is the phrase's count.
 
 There are several groups for each of the session's shuffle partitions, and more where they would pass a fixed number of words,
-so a group fits in memory for any input. A frequent phrase reaches its group once per slice at most.
+so a group fits in memory for any input. A frequent phrase reaches its group once per slice at most. Slices deal their phrases
+into a fixed number of shares, of which a group takes several, so the rows to route grow with the texts and not also with the groups.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ UNKNOWN_LANGUAGE = "und"
 
 _SLICE = 2 << 20
 _GROUP_WORDS = 600_000
+_SHARES = 4096
 _BREAKS = ".,;:!?\n\v\f\r"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,33 +106,50 @@ def frequent_partitions(keys: np.ndarray, weights: np.ndarray, least: int) -> tu
     return np.concatenate([*found, np.zeros(0, np.int64)]), np.concatenate([*totals, np.zeros(0, np.int64)])
 
 
-def count_phrases(docs: DataFrame, max_words: int, min_count: int, groups: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``count`` of all phrases of up to ``max_words`` words with ``min_count`` occurrences."""
-    ship_library(docs.sparkSession)
+def route_phrases(docs: DataFrame, max_words: int, groups: int) -> DataFrame:
+    """The different phrases of every slice of texts, with one row per share of the hashes and length.
+
+    ``groups`` is a power of two. The phrases of a share all belong to the group ``share % groups``. ``langs`` and ``runs`` tell how many
+    phrases in a row have which language.
+    """
+    shares = np.uint64(max(_SHARES, groups))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             coded = batch.column(0).dictionary_encode()
             names = coded.dictionary
+            # The hash must tell languages apart alike in every slice.
+            marks = np.array([hash_text(x) for x in names.to_pylist()], np.int64)
+            by_mark = np.argsort(marks)
             for start, stop, data, offsets in text_slices(batch.column(1), _SLICE):
                 langs = coded.indices.to_numpy()[start:stop].astype(np.int64)
-                # The hash must tell languages apart alike in every slice.
-                marks = np.array([hash_text(x) for x in names.to_pylist()], np.int64)
                 for size, lang, keys, counts, begin, length, joined in _slice_phrases(data, offsets, marks[langs], max_words):
-                    group = (keys % np.uint64(groups)).astype(np.int64)
-                    order = np.lexsort((group, lang))
-                    group, lang = group[order], lang[order]
+                    if not len(keys):
+                        continue
+                    share = (keys % shares).astype(np.int64)
+                    order = np.lexsort((lang, share))
+                    share, lang = share[order], lang[order]
                     phrases, ends = _take_ranges(joined, begin[order], length[order])
-                    edge = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]) | (lang[1:] != lang[:-1])])) if len(order) else order
+                    edge = np.flatnonzero(np.diff(share, prepend=-1))
+                    run = np.flatnonzero((np.diff(share, prepend=-1) != 0) | (np.diff(lang, prepend=-1) != 0))
                     rows = np.append(edge, len(order)).astype(np.int32)
                     cuts = np.concatenate([[0], ends])[rows].astype(np.int32)
-                    name = {m: k for k, m in enumerate(marks.tolist())}
+                    run_cuts = pa.array(np.searchsorted(run, rows).astype(np.int32))
+                    name = by_mark[np.searchsorted(marks, lang[run], sorter=by_mark)]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(group[edge]), names.take(pa.array([name[m] for m in lang[edge].tolist()], pa.int32())),
-                        pa.array(np.full(len(edge), size, np.int32)),
+                        pa.array(share[edge]), pa.array(np.full(len(edge), size, np.int32)),
+                        pa.ListArray.from_arrays(run_cuts, names.take(pa.array(name))),
+                        pa.ListArray.from_arrays(run_cuts, pa.array(np.diff(run, append=len(order)).astype(np.int32))),
                         pa.Array.from_buffers(pa.binary(), len(edge), [None, pa.py_buffer(cuts), pa.py_buffer(phrases)]),
                         pa.ListArray.from_arrays(pa.array(rows), pa.array(counts[order])),
-                    ], names=["group", "lang", "size", "phrases", "counts"])
+                    ], names=["share", "size", "langs", "runs", "phrases", "counts"])
+
+    return docs.mapInArrow(route, "share long, size int, langs array<string>, runs array<int>, phrases binary, counts array<long>")
+
+
+def count_phrases(docs: DataFrame, max_words: int, min_count: int, groups: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``count`` of all phrases of up to ``max_words`` words with ``min_count`` occurrences."""
+    ship_library(docs.sparkSession)
 
     def sort(table: pa.Table) -> pa.Table:
         langs, texts, totals = [], [], []
@@ -140,20 +159,18 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int, groups: int)
                 continue
             data = np.frombuffer(b"".join(part["phrases"].to_pylist()), np.uint8)
             starts, ends, _ = word_bounds(data, np.array([0, len(data)]))
-            counts = part["counts"].combine_chunks()
-            each = np.repeat(np.arange(len(part)), np.diff(counts.offsets.to_numpy()))
-            coded = part["lang"].combine_chunks().dictionary_encode()
-            lang = coded.indices.to_numpy()[each]
+            coded = part["langs"].combine_chunks().flatten().dictionary_encode()
+            lang = np.repeat(coded.indices.to_numpy(), part["runs"].combine_chunks().flatten().to_numpy())
             keys = np.vstack([lang.astype(np.uint64), RollingHash(data).ranges(starts, ends).reshape(-1, size).T])
-            found, weights = frequent_partitions(keys, counts.flatten().to_numpy(), min_count)
+            found, weights = frequent_partitions(keys, part["counts"].combine_chunks().flatten().to_numpy(), min_count)
             raw, begin, end = data.tobytes(), starts[::size][found], ends[size - 1::size][found]
             texts += [raw[a:b].decode() for a, b in zip(begin.tolist(), end.tolist())]
             langs += coded.dictionary.take(pa.array(lang[found])).to_pylist()
             totals += weights.tolist()
         return pa.table({"lang": pa.array(langs, pa.string()), "phrase": pa.array(texts, pa.string()), "count": pa.array(totals, pa.int64())})
 
-    routed = docs.mapInArrow(route, "group long, lang string, size int, phrases binary, counts array<long>")
-    return routed.groupBy("group").applyInArrow(sort, "lang string, phrase string, count long")
+    routed = route_phrases(docs, max_words, groups)
+    return routed.groupBy((F.col("share") % groups).alias("group")).applyInArrow(sort, "lang string, phrase string, count long")
 
 
 def hash_text(text: str) -> int:
@@ -184,7 +201,7 @@ def mine_phrases(
     sizes = stage(rows.groupBy("lang").agg(F.coalesce(F.sum(words), F.lit(0)).alias("n")), "language-sizes")
     total = sizes.agg(F.sum("n")).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(8 * partitions, total // _GROUP_WORDS)
+    groups = 1 << (max(8 * partitions, total // _GROUP_WORDS) - 1).bit_length()
     counts = stage(count_phrases(rows, max_words, min_count, groups), "phrase-counts")
 
     split = counts.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words")).where("size > 1")
