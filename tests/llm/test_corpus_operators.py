@@ -134,6 +134,14 @@ def test_words_encode_like_whole_texts():
         assert apart.encode(text) == whole.encode(text), text
 
 
+def test_words_of_letters_skip_normalization():
+    whole, apart = TextEncoder(TOKENIZER, False), TextEncoder(TOKENIZER, True)
+    text = "Ünseen words, Straße naïveté!? łódź İzmir e\u0301te\u0301 don't 3rd ***"
+    assert apart.encode(text) == whole.encode(text)
+    apart._words._tokenizer = None
+    assert apart.encode("lower Été Größe, words,") == whole.encode("lower Été Größe, words,")
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     lengths = [random.Random(3).choice([1, 5, 7, 30, 64, 63, 100]) for _ in range(500)]
     rows = pack(spark.createDataFrame(list(enumerate(lengths)), "id int, length long").repartition(4), 100).collect()
