@@ -100,6 +100,18 @@ def test_passages_in_many_surroundings_are_never_compared_in_one_group(spark, do
     assert max(sizes, default=0) <= 2
 
 
+def test_texts_are_joined_once_however_many_surroundings_a_passage_has(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_BATCH_REGIONS", 2)
+    cut, count, calls = repeats._cut_regions, repeats._count_windows, []
+    monkeypatch.setattr(repeats, "_cut_regions", lambda *args: calls.append("cut") or cut(*args))
+    monkeypatch.setattr(repeats, "_count_windows", lambda *args: calls.append("count") or count(*args))
+    passage = " ".join(prose(300, 60))
+    quotes = [(k, f"{' '.join(prose(301 + k, 40))} {passage} {' '.join(prose(401 + k, 40))}") for k in range(8)]
+    rows = remove_repeats(spark.createDataFrame(quotes, "doc_id long, text string")).collect()
+    assert calls == ["cut", "count"]
+    assert all(passage.encode() not in r.kept for r in rows)
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates_match_all_pairs(docs, texts, width):
     sets = {}

@@ -208,22 +208,23 @@ def _count_windows(regions: DataFrame) -> DataFrame:
 
 
 def _cut_regions(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of the regions in ``wanted`` (``id``, ``anchor``, ``region``, ``first``, ``last``)."""
-    grouped = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "region", "first", "last")).alias("regions"))
+    """The bytes of the regions in ``wanted`` (``id``, ``anchor``, ``region``, ``first``, ``last``, ``crowded``)."""
+    grouped = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "region", "first", "last", "crowded")).alias("regions"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, regions in zip(batch.column(0), batch.column(1).to_pylist()):
                 content = text.as_py()
-                rows += [(r["anchor"], r["region"], content[r["first"]: r["last"] + WINDOW]) for r in regions]
+                rows += [(r["anchor"], r["region"], content[r["first"]: r["last"] + WINDOW], r["crowded"]) for r in regions]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[0] for x in rows], pa.int64()), pa.array([x[1] for x in rows], pa.int64()),
-                 pa.array([x[2] for x in rows], pa.binary())], names=["anchor", "region", "content"])
+                 pa.array([x[2] for x in rows], pa.binary()), pa.array([x[3] for x in rows], pa.bool_())],
+                names=["anchor", "region", "content", "crowded"])
 
     return (
         docs.join(grouped, "id").select(F.col("text").cast("binary").alias("text"), "regions")
-        .mapInArrow(cut, "anchor long, region long, content binary")
+        .mapInArrow(cut, "anchor long, region long, content binary, crowded boolean")
     )
 
 
@@ -246,10 +247,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     mixed = shared.groupBy("anchor").agg(F.min("region").alias("a"), F.max("region").alias("b")).where("a <> b").select("anchor")
     wanted = stage(kinds.join(mixed, "anchor").select("anchor", "region", "n", "at.*"), "different-regions")
     alone = wanted.groupBy("anchor").agg(F.min("n").alias("least"), F.count("*").alias("kinds")).where("least = 1")
-    few, many = (alone.where(F.col("kinds") <= _BATCH_REGIONS).select("anchor"), alone.where(F.col("kinds") > _BATCH_REGIONS).select("anchor"))
-    found = _compare_regions(_cut_regions(rows, wanted.join(few, "anchor")))
+    compared = wanted.join(alone.select("anchor", (F.col("kinds") > _BATCH_REGIONS).alias("crowded")), "anchor")
+    # The texts are joined once for all anchors: they are far larger than the regions cut from them.
+    contents = stage(_cut_regions(rows, compared), "region-contents")
+    few, many = (contents.where(c).drop("crowded") for c in ("not crowded", "crowded"))
+    found = _compare_regions(few)
     if not many.isEmpty():
-        found = found.union(_count_windows(_cut_regions(rows, wanted.join(many, "anchor"))))
+        found = found.union(_count_windows(many))
 
     single = wanted.where("n = 1").select("region")
     partial = shared.join(found.join(single, "region"), "region").select(
