@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.language_model import _seat, score_texts
+from tidemark.llm.language_model import _group_count, _grouped_pairs, _seat, score_texts
 
 SCHEMA = "doc_id long, text string, learn boolean, ids string, score int"
 
@@ -67,6 +67,24 @@ def test_empty_and_unlearned_tables(docs):
     assert len(rows) == 5 and all(r.train_tokens == r.n_known == 0 and math.isfinite(r.score) for r in rows)
 
 
+def test_groups_hold_no_more_for_texts_without_their_words(spark):
+    texts = [(k, " ".join(f"w{(k * j) % 997}" for j in range(1, 6)), True) for k in range(2000)]
+    rows = spark.createDataFrame(texts, "id long, text string, learn boolean").coalesce(1)
+
+    def size(groups: int) -> int:
+        found = [r.asDict(recursive=True) for r in _grouped_pairs(rows, np.zeros(0, np.uint64), groups).collect()]
+        parts = [part for row in found for part in (row, *row["slices"])]
+        return sum(len(v) for part in parts for v in part.values() if isinstance(v, bytes | bytearray))
+
+    assert size(400) < 1.5 * size(40)
+
+
+def test_larger_tables_have_as_many_groups_until_these_are_full():
+    assert _group_count(0) == 1
+    assert _group_count(30_000_000) == _group_count(200_000_000)
+    assert _group_count(5_000_000_000) == 10_000
+
+
 @pytest.mark.parametrize("customers,mass", [(10, 0.5), (400, 3.0)])
 def test_customers_take_as_many_tables_as_when_seated_one_by_one(customers, mass):
     rng, by_hand = np.random.default_rng(1), []

@@ -29,12 +29,16 @@ from tidemark.session import ship_library
 CONTEXTS = 1 << 16
 
 _SLICE = 1 << 20
+_ROUTED_SLICE = 1 << 21
 _SHARE = 2000
+_GROUPS = 512
+_LEAST_GROUP_WORDS = 50_000
 _GROUP_WORDS = 500_000
 _FILE_GROUPS = 4
 _END = np.uint64(0x5D1F_92C3_77A4_0B6D)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SINGLY = 16
+_SUMS = np.dtype([("text", np.uint32), ("n_known", np.uint32), ("base", np.float32), ("score", np.float32)])
 
 
 @dataclass
@@ -67,7 +71,7 @@ def _pack(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
-def _unpack(data: bytes, kind: type) -> np.ndarray:
+def _unpack(data: bytes, kind: type | np.dtype) -> np.ndarray:
     size = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
@@ -145,52 +149,59 @@ def _split_words(docs: DataFrame) -> tuple[np.ndarray, int]:
 def _grouped_pairs(docs: DataFrame, split: np.ndarray, groups: int) -> DataFrame:
     """One row per group: its words, its word pairs with their counts in the texts to learn from, and every text's pairs."""
     def schema(id_type: pa.DataType, columns: list[str], slices: bool) -> pa.Schema:
-        part = pa.struct([("slice", pa.int64()), ("ids", pa.list_(id_type)), ("learn", pa.binary()), ("sizes", pa.binary())])
+        part = pa.struct([("slice", pa.int64()), ("n", pa.int64()), ("ids", pa.list_(id_type)), ("sizes", pa.binary())])
         return pa.schema([("group", pa.int64()), *[(c, pa.binary()) for c in columns], ("slices", pa.list_(part)) if slices else ("slice", part)])
 
-    routed = ["words", "number", "context", "count"]
-    gathered = ["words", "pair_word", "pair_context", "pair_count", "pair", "count"]
+    routed = ["words", "new_word", "context", "count", "text", "learn"]
+    gathered = ["words", "pair_word", "pair_context", "pair_count", "pair", "count", "text"]
     id_type = docs.schema["id"].dataType.simpleString()
-    part_type = f"struct<slice: long, ids: array<{id_type}>, learn: binary, sizes: binary>"
+    part_type = f"struct<slice: long, n: long, ids: array<{id_type}>, sizes: binary>"
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for start, stop, data, offsets in text_slices(batch.column(1), _SLICE):
+            for start, stop, data, offsets in text_slices(batch.column(1), _ROUTED_SLICE):
                 tokens, contexts, text = _tokens(data, offsets)
-                pairs = mix(tokens * _FACTOR + contexts)
-                group = np.where(np.isin(tokens, split), pairs, tokens) % np.uint64(groups)
-                _, at, counts = np.unique(pairs + text.astype(np.uint64) * _FACTOR, return_index=True, return_counts=True)
-                order = np.lexsort((at, group[at]))
-                at, counts = at[order], counts[order].astype(np.uint32)
-                learn = np.packbits(batch.column(2)[start:stop].to_numpy(zero_copy_only=False).astype(bool)).tobytes()
-                edges = np.flatnonzero(np.diff(group[at].astype(np.int64), prepend=-1))
+                sizes = np.bincount(text)
+                words, word = np.unique(tokens, return_inverse=True)
+                # Sorted by word, context and text, which compresses well.
+                found, counts = np.unique((word * CONTEXTS + contexts) * len(sizes) + text, return_counts=True)
+                pair, text = np.divmod(found, len(sizes))
+                tokens, contexts = words[pair // CONTEXTS], (pair % CONTEXTS).astype(np.uint16)
+                group = np.where(np.isin(words, split)[pair // CONTEXTS], mix(tokens * _FACTOR + contexts), tokens) % np.uint64(groups)
+                order = np.argsort(group, kind="stable")
+                tokens, contexts, text, group, counts = (x[order] for x in (tokens, contexts, text.astype(np.uint32), group, counts.astype(np.uint32)))
+                learn = batch.column(2)[start:stop].to_numpy(zero_copy_only=False).astype(bool)[text]
+                edges = np.flatnonzero(np.diff(group.astype(np.int64), prepend=-1))
                 rows, name = [], name + 1
-                for k, (a, b) in enumerate(zip(edges, np.append(edges[1:], len(at)))):
-                    words, number = np.unique(tokens[at[a:b]], return_inverse=True)
-                    sizes = np.bincount(text[at[a:b]], minlength=stop - start).astype(np.uint32)
-                    # The ids go with one of the groups only.
-                    ids = batch.column(0)[start:stop].to_pylist() if k == name % len(edges) else None
+                for k, (a, b) in enumerate(zip(edges, np.append(edges[1:], len(text)))):
+                    new_word = np.diff(tokens[a:b], prepend=~tokens[a]) != 0
+                    # The ids and sizes of the texts go with one of the groups only.
+                    first = k == name % len(edges)
                     rows.append({
-                        "group": int(group[at[a]]), "words": words.tobytes(), "number": _pack(number.astype(np.uint32)),
-                        "context": _pack(contexts[at[a:b]]), "count": _pack(counts[a:b]),
-                        "slice": {"slice": name, "ids": ids, "learn": learn, "sizes": _pack(sizes)},
+                        "group": int(group[a]), "words": tokens[a:b][new_word].tobytes(), "new_word": np.packbits(new_word).tobytes(),
+                        "context": _pack(contexts[a:b]), "count": _pack(counts[a:b]), "text": _pack(text[a:b]), "learn": np.packbits(learn[a:b]).tobytes(),
+                        "slice": {
+                            "slice": name, "n": int(b - a), "ids": batch.column(0)[start:stop].to_pylist() if first else None,
+                            "sizes": _pack(sizes.astype(np.uint32)) if first else None},
                     })
                 yield pa.RecordBatch.from_pylist(rows, schema=schema(batch.schema.field(0).type, routed, slices=False))
 
     def gather(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        tokens = np.concatenate([np.frombuffer(r["words"], np.uint64)[_unpack(r["number"], np.uint32)] for r in rows])
+        new_word, learn = ([np.unpackbits(np.frombuffer(r[c], np.uint8), count=r["slice"]["n"]) for r in rows] for c in ("new_word", "learn"))
+        tokens = np.concatenate([np.frombuffer(r["words"], np.uint64)[np.cumsum(new, dtype=np.int64) - 1] for r, new in zip(rows, new_word)])
         contexts = np.concatenate([_unpack(r["context"], np.uint16) for r in rows])
-        counts = np.concatenate([_unpack(r["count"], np.uint32) for r in rows])
-        learn = np.concatenate([_learned(r["slice"]) for r in rows])
-        _, at, pair = np.unique(mix(tokens * _FACTOR + contexts), return_index=True, return_inverse=True)
-        words, word = np.unique(tokens[at], return_inverse=True)
-        learned = np.bincount(pair, counts * learn, minlength=len(at))
+        counts, text = (np.concatenate([_unpack(r[c], np.uint32) for r in rows]) for c in ("count", "text"))
+        words, word = np.unique(tokens, return_inverse=True)
+        found, pair = np.unique(word * CONTEXTS + contexts, return_inverse=True)
+        learned = np.bincount(pair, counts * np.concatenate(learn), minlength=len(found))
+        order = np.lexsort((text, np.repeat(np.arange(len(rows)), [r["slice"]["n"] for r in rows])))
         ids = table.schema.field("slice").type.field("ids").type.value_type
         return pa.Table.from_pylist([{
-            "group": rows[0]["group"], "words": _pack(words), "pair_word": _pack(word.astype(np.uint32)), "pair_context": _pack(contexts[at]),
-            "pair_count": _pack(learned.astype(np.uint32)), "pair": _pack(pair.astype(np.uint32)), "count": _pack(counts),
+            "group": rows[0]["group"], "words": _pack(words), "pair_word": _pack((found // CONTEXTS).astype(np.uint32)),
+            "pair_context": _pack((found % CONTEXTS).astype(np.uint16)), "pair_count": _pack(learned.astype(np.uint32)),
+            "pair": _pack(pair[order].astype(np.uint32)), "count": _pack(counts[order]), "text": _pack(text[order]),
             "slices": [r["slice"] for r in rows],
         }], schema=schema(ids, gathered, slices=True))
 
@@ -206,12 +217,6 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
         yield batch.slice(k, 1).to_pylist()[0]
 
 
-def _learned(part: dict) -> np.ndarray:
-    """Whether each pair of a slice belongs to a text to learn from."""
-    sizes = _unpack(part["sizes"], np.uint32)
-    return np.repeat(np.unpackbits(np.frombuffer(part["learn"], np.uint8))[: len(sizes)], sizes)
-
-
 def _sweep(pairs: DataFrame, state: Seating, rounds: int) -> Seating:
     """The seating after ``rounds`` in every group; with 0 rounds, that with one table per dish of a context."""
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,8 +264,7 @@ def _sweep(pairs: DataFrame, state: Seating, rounds: int) -> Seating:
 
 
 def _scores(pairs: DataFrame, state: Seating, burn_in: int, samples: int, id_type: str) -> DataFrame:
-    """Sums over every text's tokens, from all groups."""
-    columns = {"n_tokens": np.uint32, "n_known": np.uint32, "base": np.float32, "score": np.float32}
+    """Sums over every text's tokens. A group sends sums only for the texts that have its words."""
     strength, discount = state.strength, state.discount
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,31 +277,45 @@ def _scores(pairs: DataFrame, state: Seating, burn_in: int, samples: int, id_typ
                     if k >= burn_in:
                         chance += (group.count - discount * tables) / guests + passed_on * parent[group.word]
                 known = group.per_word(group.count, state.split_counts)[group.word]
-                pair, count = _unpack(row["pair"], np.uint32), _unpack(row["count"], np.uint32)
-                sizes = [_unpack(s["sizes"], np.uint32) for s in row["slices"]]
-                text = np.repeat(np.arange(sum(map(len, sizes))), np.concatenate(sizes))
-                values = {
-                    "n_tokens": count, "n_known": count * (known > 0)[pair],
-                    "base": count * np.log10(known + 0.5)[pair], "score": count * np.log10(chance / samples)[pair],
-                }
-                ends = np.cumsum([len(s) for s in sizes])
-                parts = {c: np.split(np.bincount(text, v, minlength=ends[-1]).astype(columns[c]), ends[:-1]) for c, v in values.items()}
+                pair, count, text = (_unpack(row[c], np.uint32) for c in ("pair", "count", "text"))
+                parts = row["slices"]
+                starts = np.cumsum([0, *(s["n"] for s in parts)])
+                new = np.diff(text.astype(np.int64), prepend=-1) != 0
+                new[starts[:-1]] = True
+                first = np.flatnonzero(new)
+                sums = np.empty(len(first), _SUMS)
+                sums["text"] = text[first]
+                sums["n_known"] = np.add.reduceat(count * (known > 0)[pair], first)
+                sums["base"] = np.add.reduceat(count * np.log10(known + 0.5)[pair], first)
+                sums["score"] = np.add.reduceat(count * np.log10(chance / samples)[pair], first)
+                ends = np.searchsorted(first, starts)
+                part_type = batch.schema.field("slices").type.value_type
                 yield pa.RecordBatch.from_pydict({
-                    "slice": pa.array([s["slice"] for s in row["slices"]]),
-                    "ids": pa.array([s["ids"] for s in row["slices"]], batch.schema.field("slices").type.value_type.field("ids").type),
-                    **{c: pa.array([_pack(v) for v in parts[c]], pa.binary()) for c in columns},
+                    "slice": pa.array([s["slice"] for s in parts]), "ids": pa.array([s["ids"] for s in parts], part_type.field("ids").type),
+                    "sizes": pa.array([s["sizes"] for s in parts], pa.binary()),
+                    "sums": pa.array([_pack(sums[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
                 })
 
     def add(table: pa.Table) -> pa.Table:
-        ids = table["ids"].drop_null().combine_chunks().flatten()
-        sums = {c: sum(_unpack(v, kind).astype(np.float64) for v in table[c].to_pylist()) for c, kind in columns.items()}
+        sizes = _unpack(table["sizes"].drop_null()[0].as_py(), np.uint32)
+        totals = {c: np.zeros(len(sizes)) for c in ("n_known", "base", "score")}
+        for part in table["sums"]:
+            sums = _unpack(part.as_py(), _SUMS)
+            for column, total in totals.items():
+                total[sums["text"]] += sums[column]
         return pa.table({
-            "id": ids, "n_tokens": sums["n_tokens"].astype(np.int64), "n_known": sums["n_known"].astype(np.int64), "base": sums["base"], "score": sums["score"]})
+            "id": table["ids"].drop_null().combine_chunks().flatten(), "n_tokens": sizes.astype(np.int64),
+            "n_known": totals["n_known"].astype(np.int64), "base": totals["base"], "score": totals["score"]})
 
-    parts = pairs.mapInArrow(score, f"slice long, ids array<{id_type}>, " + ", ".join(f"{c} binary" for c in columns))
+    parts = pairs.mapInArrow(score, f"slice long, ids array<{id_type}>, sizes binary, sums binary")
     return parts.groupBy("slice").applyInArrow(add, f"id {id_type}, n_tokens long, n_known long, base double, score double")
 
 
+def _group_count(tokens: int) -> int:
+    """Number of groups: the same for most tables, as a text's sums come from more groups the more there are."""
+    return max(min(tokens // _LEAST_GROUP_WORDS, _GROUPS), tokens // _GROUP_WORDS, 1)
+
+
 def score_texts(
     docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_col: str = "text", sweeps: int = 2, samples: int = 4,
 ) -> DataFrame:
@@ -311,8 +329,7 @@ def score_texts(
     ship_library(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     split, total = _split_words(rows)
-    groups = max(8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // _GROUP_WORDS)
-    pairs = stage(_grouped_pairs(rows, split, groups), "word-pairs", _FILE_GROUPS)
+    pairs = stage(_grouped_pairs(rows, split, _group_count(total)), "word-pairs", _FILE_GROUPS)
     none = np.zeros(len(split))
     learned = pairs.select("group", "words", "pair_word", "pair_context", "pair_count")
     state = _sweep(learned, Seating(split, none, none, np.zeros(CONTEXTS), np.zeros(CONTEXTS)), rounds=0)
