@@ -14,12 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import fingerprints, host_rules
-from tidemark.llm import near_dedup, queries, repeats
+from tidemark.llm import near_dedup, packing, queries, repeats
 from tidemark.llm.language import identify_language, learn_prototypes
 from tidemark.llm.licenses import find_licenses, license_texts
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_dedup import near_duplicates
-from tidemark.llm.packing import pack, plan_sequences
+from tidemark.llm.packing import pack, plan_sequences, token_pieces
 from tidemark.llm.repeats import WINDOW, remove_repeats
 from tidemark.llm.suffixes import suffix_array
 from tidemark.llm.token_files import read_token_files, write_token_files
@@ -154,6 +154,19 @@ def test_words_of_letters_skip_normalization():
     assert apart.encode("lower Été Größe, words,") == whole.encode("lower Été Größe, words,")
 
 
+def test_packing_needs_one_python_worker_per_task(spark, monkeypatch):
+    plans, stage = [], packing.stage
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, label)
+
+    monkeypatch.setattr(packing, "stage", noted)
+    docs = spark.createDataFrame([(1, "a few words"), (2, None)], "doc_id long, text string")
+    assert pack(token_pieces(docs, TOKENIZER, 64, end_id=0).drop("ids"), 64).count() == 2
+    assert max(plan.count("MapInArrow") for plan in plans) == 1
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     lengths = [random.Random(3).choice([1, 5, 7, 30, 64, 63, 100]) for _ in range(500)]
     rows = pack(spark.createDataFrame(list(enumerate(lengths)), "id int, length long").repartition(4), 100).collect()

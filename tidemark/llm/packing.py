@@ -127,7 +127,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     output are replaced. An empty table stays empty. A length outside the range or null is an error.
     """
     ship_library(pieces.sparkSession)
-    rows = pieces.select(F.col("length").cast("long").alias("length"), F.struct(*pieces.drop("sequence_id", "offset").columns).alias("row"))
+    # Written before they are numbered: a task that encodes texts would otherwise hold a second Python worker.
+    rows = stage(
+        pieces.select(F.col("length").cast("long").alias("length"), F.struct(*pieces.drop("sequence_id", "offset").columns).alias("row")), "pieces")
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
@@ -144,7 +146,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             )
 
     schema = rows.withColumns({"part": F.lit(0), "rank": F.lit(0).cast("long")}).schema
-    numbered = stage(rows.mapInArrow(number, schema), "pieces")
+    numbered = stage(rows.mapInArrow(number, schema), "numbered-pieces")
     by_part = stage(numbered.groupBy("part", "length").agg(F.count("*").alias("n")), "piece-counts")
     histogram = {r.length: r.n for r in by_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots = _slots(plan_sequences(histogram, capacity))
