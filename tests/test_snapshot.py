@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidemark.functions import ntz
+from tidemark.jobs.common import fresh_namespace
 from tidemark.operators.dedup import latest_per_key
-from tidemark.operators.snapshot import empty_history, scd2_backfill, scd2_run
+from tidemark.operators.snapshot import HistoryStats, continue_history, empty_history, scd2_backfill, scd2_run, store_history
 
 T = [dt.datetime(2020, 1, 1), dt.datetime(2020, 2, 1), dt.datetime(2020, 3, 1), dt.datetime(2020, 4, 1)]
 SCHEMA = "id string, city string, zip int, other string, at timestamp_ntz"
@@ -68,3 +69,25 @@ def test_history_shape(spark):
         assert sum(r["valid_to"] is None for r in rs) == 1
         for a, b in zip(rs, rs[1:]):
             assert a["valid_to"] == b["valid_from"]
+
+
+def test_history_moves_each_extract_once(spark):
+    df = spark.createDataFrame(EXTRACTS, SCHEMA)
+    plan = scd2_backfill(df, ["id"], ["city", "zip"], "at", ["id", "city", "zip", "other"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(id") == plan.count("Exchange ") == 1
+
+
+def test_continued_history_equals_one_built_in_one_go(spark):
+    # Made-up extracts without an id form a history of their own; every extract comes twice.
+    extracts = [*EXTRACTS, (None, "F", 6, "u", T[0]), (None, "G", 6, "u", T[3])] * 2
+    df = spark.createDataFrame(extracts, SCHEMA)
+    how = ["id"], ["city", "zip"], "at"
+    data = ["id", "city", "zip", "other"]
+    table = f"{fresh_namespace(spark, 'histories')}.places"
+    store_history(spark, table, scd2_backfill(df.where(F.col("at") <= ntz(T[1])), *how, data))
+    whole = scd2_backfill(df, *how, data)
+    stats = continue_history(spark, table, df, *how)
+    assert stats == HistoryStats(opened=4, closed=3)
+    assert versions(spark.table(table)) == versions(whole)
+    assert continue_history(spark, table, df, *how) == HistoryStats(0, 0)
+    assert versions(spark.table(table)) == versions(whole)

warehouse_refresh: move each snapshot extract once, not twice

Symptom: building and continuing the snapshot histories shuffled the extracts twice, first to drop repeats and again to find versions.
Evidence: with 318,305 customer extracts the refresh shuffled 394 MB in 31 exchanges, with 35 sorts.
Fix: deal the extracts by their key first; dropping repeats and finding versions then use the same partitions and order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 868 -> 652 s, shuffle 4.14 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.96 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 2411 -> 1832 s, shuffle 24.90 -> 20.44 GB, spill 0.00 -> 0.00 GB, read 23.36 -> 18.76 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 382 -> 382 MB; with hot keys, at 1 GB of input CPU 690 -> 608 s, shuffle 4.01 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.92 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -118,7 +118,8 @@ def scd2_backfill(
     ``extracts`` holds one row per key and extract time (exact repeats allowed).
     """
     keys = list(keys)
-    rows = extracts.dropDuplicates([*keys, time_col])
+    # Dealt by key first, repeats are dropped and versions found without moving the rows again.
+    rows = extracts.repartition(*keys).dropDuplicates([*keys, time_col])
     w = Window.partitionBy(*keys).orderBy(time_col)
     same_as_prev = F.lit(True)
     for c in check_cols:
@@ -153,10 +154,11 @@ def continue_history(
     columns = [c for c in spark.table(name).columns if c != "is_open"]
     data = [c for c in columns if c not in SCD_COLUMNS]
     stored = spark.table(name).where("is_open").select(*data, F.col("valid_from").alias("_at"), F.lit(True).alias("_stored"))
-    new = extracts.dropDuplicates([*keys, time_col]).select(*data, F.col(time_col).cast("timestamp_ntz").alias("_at"), F.lit(False).alias("_stored"))
+    new = extracts.select(*data, F.col(time_col).cast("timestamp_ntz").alias("_at"), F.lit(False).alias("_stored"))
     by_key = Window.partitionBy(*keys)
     in_order = by_key.orderBy("_at")
-    rows = stored.unionByName(new).withColumn("_since", F.max(F.when(F.col("_stored"), F.col("_at"))).over(by_key))
+    rows = stored.unionByName(new).repartition(*keys).dropDuplicates([*keys, "_at", "_stored"])
+    rows = rows.withColumn("_since", F.max(F.when(F.col("_stored"), F.col("_at"))).over(by_key))
     rows = rows.where(F.col("_stored") | F.col("_since").isNull() | (F.col("_at") > F.col("_since")))
     unchanged = F.row_number().over(in_order) > 1
     for c in check_cols:
