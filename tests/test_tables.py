@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -165,3 +166,18 @@ def test_bars_of_one_fetch_that_differ_are_rejected(spark):
     with pytest.raises(ValueError, match="different rows"):
         bar_jobs.load_bars(spark, table, fetched)
     assert spark.table(table).isEmpty()
+
+
+def test_changed_partitions_are_written_once(spark, monkeypatch):
+    name = make_table(spark, [("a", 1, "p"), ("b", 2, "p"), (None, 5, "q"), ("c", 3, "q")], partition_by=["note"])
+    staged, stage = [], tables.stage
+    monkeypatch.setattr(tables, "stage", lambda df, label="stage": staged.append(label) or stage(df, label))
+    # Some stored rows stay, one of them without a key; then the batch has every row of its partition.
+    tables.upsert(spark, name, spark.createDataFrame([("a", 9, "p"), ("c", 4, "q"), ("d", 6, "q")], SCHEMA), ["k"])
+    assert Counter(map(tuple, spark.table(name).collect())) == Counter(
+        [("a", 9, "p"), ("b", 2, "p"), (None, 5, "q"), ("c", 4, "q"), ("d", 6, "q")])
+    tables.upsert(spark, name, spark.createDataFrame([("a", 8, "p"), ("b", 2, "p")], SCHEMA), ["k"])
+    tables.merge(spark, name, spark.createDataFrame([("b", 7, "p"), ("b", 7, "p")], SCHEMA), ["k"])
+    assert Counter(map(tuple, spark.table(name).collect())) == Counter(
+        [("a", 8, "p"), ("b", 7, "p"), ("b", 7, "p"), (None, 5, "q"), ("c", 4, "q"), ("d", 6, "q")])
+    assert staged == ["upsert-batch", "upsert-batch", "merge-batch"]

warehouse_refresh: write changed partitions once and read fewer stored rows

Symptom: an upsert or merge into a partitioned table wrote the new rows to a staging folder, read them back twice and wrote them again. A delivery with all rows so far also joined the stored facts a second time, to keep none of them.
Evidence: the refresh read 6,699,886 rows, shuffled 360 MB and used 0.34 GB of disk.
Fix: write the new rows straight to their partitions, which Spark replaces only when all files are written, and skip the second join when the batch has every stored key. Unpartitioned tables and deletes are staged as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 868 -> 652 s, shuffle 4.14 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.96 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 2411 -> 1832 s, shuffle 24.90 -> 20.44 GB, spill 0.00 -> 0.00 GB, read 23.36 -> 18.76 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 382 -> 382 MB; with hot keys, at 1 GB of input CPU 690 -> 608 s, shuffle 4.01 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.92 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -1,19 +1,20 @@
 """Changing catalog tables stored as plain Parquet.
 
-Parquet tables cannot ``MERGE INTO`` or ``DELETE``, and Spark refuses to
-overwrite a table it is reading in the same job. Every change here is therefore
-computed as the new contents of the affected part of a table, written once to a
-staging folder under the shared checkpoint folder (which also cuts the lineage
-back to the table), and then swapped in with ``INSERT OVERWRITE``.
+Parquet tables cannot ``MERGE INTO`` or ``DELETE``. Every change here is therefore
+computed as the new contents of the affected part of a table and swapped in with
+``INSERT OVERWRITE``.
 
-* Unpartitioned tables are rewritten whole.
+* Unpartitioned tables are rewritten whole. Spark refuses to overwrite such a table
+  while it reads it, so the new rows are written to a staging folder under the shared
+  checkpoint folder first.
 * Partitioned tables are rewritten partition by partition: only partitions that
   the batch or predicate touches are read (their values, one row per
   partition, become a literal filter that prunes the scan) and overwritten
-  (dynamic partition overwrite); partitions that end up empty are dropped. The
-  partition column must follow from the key, so a batch's keys name its
-  partitions. Tables without a natural partition can use a hash bucket of the
-  key (``functions.key_bucket``).
+  (dynamic partition overwrite). Spark puts the new files in place only after all are
+  written, so rows read from the table need no staging. Partitions that a delete
+  empties are dropped. The partition column must follow from the key, so a batch's
+  keys name its partitions. Tables without a natural partition can use a hash bucket
+  of the key (``functions.key_bucket``).
 * An upsert that updates no stored row only appends its new keys.
 * Whole partitions can be dropped from the catalog without reading them
   (``drop_partitions``), as a retention trim does for expired months.
@@ -107,21 +108,25 @@ def _swap_in(
     new_rows: DataFrame,
     touched_partitions: DataFrame | None = None,
 ) -> None:
-    """Replace the table's rows (or the touched partitions) with ``new_rows``."""
-    table_cols = spark.table(name).columns
+    """Replace the table's rows (or the partitions that ``new_rows`` hold) with ``new_rows``.
+
+    ``touched_partitions`` is needed only where some may end up empty; those are dropped.
+    """
+    rows = new_rows.select(*spark.table(name).columns)
     parts = partition_columns(spark, name)
-    staged = stage(new_rows.select(*table_cols), "swap")
+    if not parts or touched_partitions is not None:
+        rows = stage(rows, "swap")
     if not parts:
-        staged.write.insertInto(name, overwrite=True)
+        rows.write.insertInto(name, overwrite=True)
     else:
         # Rebalance on the partition columns: few files per partition, while
         # adaptive execution still splits a partition that holds most rows.
-        balanced = staged.hint("rebalance", *parts)
+        balanced = rows.hint("rebalance", *parts)
         with _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             balanced.write.insertInto(name, overwrite=True)
         if touched_partitions is not None:
             emptied = touched_partitions.select(*parts).distinct().join(
-                staged.select(*parts).distinct(), parts, "left_anti"
+                rows.select(*parts).distinct(), parts, "left_anti"
             )
             # Bounded by the number of partitions a change touched.
             _drop(spark, name, parts, emptied.collect())
@@ -244,9 +249,9 @@ def merge(spark: SparkSession, name: str, batch: DataFrame, merge_key: Sequence[
     batch = stage(batch, "merge-batch")
     if not batch.filter(F.greatest(F.lit(False), *[F.col(k).isNull() for k in keys])).isEmpty():
         raise ValueError(f"batch has null values in key columns {keys}")
-    target, touched = _touched(spark, name, batch)
+    target, _ = _touched(spark, name, batch)
     kept = target.join(batch.select(*keys).distinct(), keys, "left_anti")
-    _swap_in(spark, name, kept.unionByName(batch), touched)
+    _swap_in(spark, name, kept.unionByName(batch))
 
 
 def load_stats(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> LoadStats:
@@ -312,7 +317,7 @@ def upsert(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str]
     batch = stage(batch.select(*cols).dropDuplicates(), "upsert-batch")
     parts = partition_columns(spark, name)
     values = check_batch_keys(batch, keys, parts)
-    target, touched = _touched(spark, name, batch, values if parts else None)
+    target, _ = _touched(spark, name, batch, values if parts else None)
     stats = load_stats(target, batch, keys)
     if stats.updated == 0:
         # Nothing to replace: append the new keys only (the unchanged rows are
@@ -322,8 +327,12 @@ def upsert(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str]
             append(spark, name, fresh)
             spark.catalog.refreshTable(name)
         return stats
-    kept = target.join(batch.select(*keys), keys, "left_anti")
-    _swap_in(spark, name, kept.unionByName(batch), touched)
+    if stats.updated + stats.unchanged == target.count():
+        # The batch has every stored key, as a whole delivery does, so no stored row stays.
+        _swap_in(spark, name, batch)
+    else:
+        kept = target.join(batch.select(*keys), keys, "left_anti")
+        _swap_in(spark, name, kept.unionByName(batch))
     return stats
 
 
