@@ -181,3 +181,22 @@ def test_changed_partitions_are_written_once(spark, monkeypatch):
     assert Counter(map(tuple, spark.table(name).collect())) == Counter(
         [("a", 8, "p"), ("b", 7, "p"), ("b", 7, "p"), (None, 5, "q"), ("c", 4, "q"), ("d", 6, "q")])
     assert staged == ["upsert-batch", "upsert-batch", "merge-batch"]
+
+
+def test_merge_latest_reads_stored_rows_once(spark, monkeypatch):
+    schema = "k string, v int, ts int, part int"
+    name = f"{fresh_namespace(spark, 't')}.latest"
+    tables.ensure_table(spark, name, spark.createDataFrame([], schema).schema, partition_by=["part"])
+    tables.append(spark, name, spark.createDataFrame(
+        [("old", 1, 10, 0), ("new", 1, 30, 0), ("none", 1, None, 0), ("same", 1, 20, 1), ("alone", 1, 5, 1), (None, 1, 1, 1)], schema))
+    plans, swap = [], tables._swap_in
+    monkeypatch.setattr(tables, "_swap_in", lambda s, n, rows, *more: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or swap(s, n, rows, *more))
+    batch = [("old", 2, 20, 0), ("old", 0, 15, 0), ("new", 2, 20, 0), ("none", 2, 20, 0), ("same", 1, 20, 1), ("fresh", 2, None, 1)]
+    for _ in range(2):
+        tables.merge_latest(spark, name, spark.createDataFrame(batch, schema), ["k"], "ts")
+        assert Counter(map(tuple, spark.table(name).collect())) == Counter([
+            ("old", 2, 20, 0), ("new", 1, 30, 0), ("none", 2, 20, 0), ("same", 1, 20, 1), ("alone", 1, 5, 1), (None, 1, 1, 1),
+            ("fresh", 2, None, 1)])
+    # Whole rows come from one scan of the table and one of the batch; the other two read keys and versions.
+    assert plans[0].count("ReadSchema: struct<k:string,v:int,ts:int") == plans[0].count("ReadSchema: struct<k:string,ts:int") == 2

comment_stream_merge: read stored comments in full once per batch

Symptom: every batch of arriving comments read all stored comments twice in full, to find the versions it competes with and the rows that stay, then staged the result, read it back twice and wrote it again.
Evidence: on the small input (7,001 comments) the stream read 190,470 rows, shuffled 29 MB and used 0.09 GB of disk, with 66 exchanges and 36 sort aggregates.
Fix: compare keys and versions only, keep the stored rows that no newer version replaces, add the new versions that win, and write them straight to their partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 676 -> 578 s, shuffle 2.83 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 2.64 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 69 -> 71 MB; at 6 GB of input CPU 1637 -> 1246 s, shuffle 28.23 -> 24.31 GB, spill 0.00 -> 0.00 GB, read 32.03 -> 15.66 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 243 -> 306 MB; with hot keys, at 1 GB of input CPU 623 -> 603 s, shuffle 2.83 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 2.64 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -421,7 +421,7 @@ def merge_latest(
     """Upsert in which the newest version of a key wins, wherever it comes from.
 
     A batch row replaces the stored row of its key only if its ``order_by``
-    value is not older, so batches can arrive in any order and a batch applied
+    value is newer, so batches can arrive in any order and a batch applied
     twice changes nothing. Rows tied on ``order_by`` must be equal.
     """
     keys = _check_keys(keys)
@@ -429,12 +429,19 @@ def merge_latest(
     batch = stage(latest_per_key(batch.select(*cols), keys, [order_by]), "latest-batch")
     parts = partition_columns(spark, name)
     values = check_batch_keys(batch, keys, parts)
-    target, touched = _touched(spark, name, batch, values if parts else None)
-    key_rows = batch.select(*keys)
-    rivals = target.join(key_rows, keys, "left_semi")
-    winners = latest_per_key(rivals.unionByName(batch), keys, [order_by])
-    kept = target.join(key_rows, keys, "left_anti")
-    _swap_in(spark, name, kept.unionByName(winners), touched)
+    target, _ = _touched(spark, name, batch, values if parts else None)
+    version, other = F.struct(order_by), F.col("_version")  # as structs, null is the oldest
+    kept = _without_rivals(target, batch, keys, order_by, other > version)
+    newer = _without_rivals(batch, target, keys, order_by, other >= version)
+    _swap_in(spark, name, kept.unionByName(newer))
+
+
+def _without_rivals(rows: DataFrame, others: DataFrame, keys: Sequence[str], order_by: str, beaten: Column) -> DataFrame:
+    """The rows that no row of ``others`` with the same key beats; of those, only keys and versions (``_version``) are read."""
+    rivals = others.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.struct(order_by).alias("_version"))
+    for k in keys:
+        beaten = beaten & (F.col(k) == F.col(f"_key_{k}"))
+    return rows.join(rivals, beaten, "left_anti")
 
 
 def merge_records(
